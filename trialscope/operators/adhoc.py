@@ -1,0 +1,56 @@
+"""Running allowed ad-hoc SQL texts against the trials table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Largest number of rows returned for one ad-hoc text.
+ROW_CAP = 500
+
+RESULT_SCHEMA = T.StructType(
+    [
+        T.StructField("submission_id", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("row_no", T.LongType()),
+        T.StructField("row_json", T.StringType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
+
+def run_allowed(
+    spark: SparkSession, guarded: DataFrame, trials: DataFrame, out_dir: str, view: str = "trials"
+) -> DataFrame:
+    """Run each allowed text (``submission_id``, ``cleaned_sql``) with ``trials`` as the only view.
+
+    Each text is planned by Spark on the driver, as any SQL must be, and
+    executed on the cluster; at most ``ROW_CAP`` rows of each are appended
+    to ``out_dir`` as JSON objects in a fixed-schema table, so the result
+    set of all texts never passes through the driver.  Texts that fail to
+    analyse or run get one row with status 'error' and the message.
+    """
+    trials.createOrReplaceTempView(view)
+    allowed = guarded.filter("allowed").select("submission_id", "cleaned_sql")
+    empty = spark.createDataFrame([], RESULT_SCHEMA)
+    empty.write.mode("errorifexists").parquet(out_dir)
+    for row in allowed.toLocalIterator():
+        sid = int(row["submission_id"])
+        try:
+            res = spark.sql(row["cleaned_sql"]).limit(ROW_CAP)
+            rows = res.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in res.columns])).alias("row_json"))
+            rows = rows.select(
+                F.lit(sid).cast("bigint").alias("submission_id"),
+                F.lit("ok").alias("status"),
+                F.monotonically_increasing_id().alias("row_no"),
+                "row_json",
+                F.lit(None).cast("string").alias("error"),
+            )
+            rows.write.mode("append").parquet(out_dir)
+        except Exception as exc:  # analysis and runtime errors of user SQL are results
+            msg = str(exc).splitlines()[0][:1000] if str(exc) else type(exc).__name__
+            spark.createDataFrame([(sid, "error", None, None, msg)], RESULT_SCHEMA).write.mode("append").parquet(
+                out_dir
+            )
+    return spark.read.schema(RESULT_SCHEMA).parquet(out_dir)
