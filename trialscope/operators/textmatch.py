@@ -19,18 +19,34 @@ from pyspark.sql import functions as F
 GRAM = 3
 
 
-def probe(literal: Column) -> tuple[Column, Column]:
-    """(n, gram) probe of a lower-cased input whose '%' and '_' are wildcards."""
+def longest_run(literal: Column) -> Column:
+    """Longest run of an input between its '%' and '_' wildcards ('' when none)."""
     runs = F.split(literal, "[%_]", -1)
-    longest = F.aggregate(
+    return F.aggregate(
         runs,
         F.lit(""),
         lambda acc, r: F.when(F.length(r) > F.length(acc), r).otherwise(acc),
     )
+
+
+def probe(literal: Column) -> tuple[Column, Column]:
+    """(n, gram) probe of a lower-cased input whose '%' and '_' are wildcards."""
+    longest = longest_run(literal)
     n = F.least(F.length(longest), F.lit(GRAM))
     return n, F.substring(longest, 1, n)
 
 
+def _gram_at(v: Column, n: int):
+    """Element function: the n-gram of ``v`` starting at position i."""
+
+    def at(i: Column) -> Column:
+        return F.struct(F.lit(n).alias("n"), F.expr("substring")(v, i, F.lit(n)).alias("gram")) if False else F.struct(
+            F.lit(n).alias("n"), F.substring(v, i, n).alias("gram")
+        )
+
+    return at
+
+
 def gram_index(values: DataFrame, value: str = "value") -> DataFrame:
     """(value, n, gram): every distinct 1..3-gram of each value, plus the empty gram."""
     v = F.col(value)
@@ -38,10 +54,7 @@ def gram_index(values: DataFrame, value: str = "value") -> DataFrame:
         F.flatten(
             F.array(
                 *[
-                    F.transform(
-                        F.sequence(F.lit(1), F.greatest(F.length(v) - n + 1, F.lit(0))),
-                        lambda i, n=n: F.struct(F.lit(n).alias("n"), F.substring(v, i, n).alias("gram")),
-                    )
+                    F.transform(F.sequence(F.lit(1), F.greatest(F.length(v) - n + 1, F.lit(0))), _gram_at(v, n))
                     for n in range(1, GRAM + 1)
                 ]
             )
@@ -49,7 +62,8 @@ def gram_index(values: DataFrame, value: str = "value") -> DataFrame:
     )
     grams = F.filter(grams, lambda g: F.length(g["gram"]) == g["n"])
     every = F.array(F.struct(F.lit(0).alias("n"), F.lit("").alias("gram")))
-    return values.select(v.alias("value"), F.inline(F.concat(every, grams)))
+    staged = values.select(v.alias("value")).withColumn("_grams", F.concat(every, grams))
+    return staged.select("value", F.inline("_grams"))
 
 
 def like_matches(patterns: DataFrame, values: DataFrame) -> DataFrame:

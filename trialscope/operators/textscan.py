@@ -1,0 +1,69 @@
+"""Multi-literal scan of long texts: which literals occur in which texts.
+
+Many search keywords are matched against long titles and summaries.  An
+n-gram index of the texts would be as large as the texts themselves, and a
+nested loop evaluates every (keyword, text) pair.  Instead the literals are
+compiled into one Aho-Corasick automaton and every text is scanned once,
+in time linear in its length whatever the number of literals.  Literals are
+split into chunks of bounded size; each chunk is shipped to the executors
+inside the scan function and costs one pass over the texts.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Largest number of literals compiled into one automaton (one scan pass).
+CHUNK = 50_000
+
+HIT_SCHEMA = T.StructType([T.StructField("literal", T.StringType()), T.StructField("nct_id", T.StringType())])
+
+
+def _scanner(literals: list[str]):
+    def scan(batches):
+        import ahocorasick
+        import pandas as pd
+
+        auto = ahocorasick.Automaton()
+        for lit in literals:
+            auto.add_word(lit, lit)
+        auto.make_automaton()
+        for pdf in batches:
+            out_lit, out_id = [], []
+            for nct_id, text in zip(pdf["nct_id"], pdf["text"], strict=True):
+                if text is None:
+                    continue
+                for lit in {v for _, v in auto.iter(text)}:
+                    out_lit.append(lit)
+                    out_id.append(nct_id)
+            yield pd.DataFrame({"literal": out_lit, "nct_id": out_id})
+
+    return scan
+
+
+def literal_hits(literals: DataFrame, texts: DataFrame) -> DataFrame:
+    """Distinct (literal, nct_id) with the non-empty ``literal`` occurring in ``text``.
+
+    ``literals``: distinct non-empty ``literal`` strings.  ``texts``:
+    (nct_id, text).  The literal set is counted first and compiled in
+    chunks of at most ``CHUNK``, each chunk a separate pass.
+    """
+    lits = literals.filter(F.col("literal").isNotNull() & (F.col("literal") != "")).distinct()
+    n = lits.count()
+    if n == 0:
+        return texts.sparkSession.createDataFrame([], HIT_SCHEMA)
+    chunks = max(1, math.ceil(n / CHUNK))
+    keyed = lits.withColumn("_chunk", F.pmod(F.xxhash64("literal"), F.lit(chunks)))
+    parts = []
+    for c in range(chunks):
+        chunk = [r["literal"] for r in keyed.filter(F.col("_chunk") == c).select("literal").toLocalIterator()]
+        if chunk:
+            parts.append(texts.mapInPandas(_scanner(chunk), HIT_SCHEMA))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
