@@ -40,9 +40,7 @@ def _gram_at(v: Column, n: int):
     """Element function: the n-gram of ``v`` starting at position i."""
 
     def at(i: Column) -> Column:
-        return F.struct(F.lit(n).alias("n"), F.expr("substring")(v, i, F.lit(n)).alias("gram")) if False else F.struct(
-            F.lit(n).alias("n"), F.substring(v, i, n).alias("gram")
-        )
+        return F.struct(F.lit(n).alias("n"), F.substring(v, i, n).alias("gram"))
 
     return at
 
@@ -77,3 +75,20 @@ def like_matches(patterns: DataFrame, values: DataFrame) -> DataFrame:
     index = gram_index(values)
     cand = probes.join(index, ["n", "gram"])
     return cand.filter(F.expr("value LIKE pattern")).select("pid", "value").distinct()
+
+
+def substring_matches(probes: DataFrame, values: DataFrame) -> DataFrame:
+    """All (pid, value) where ``value`` contains the non-empty ``literal`` as plain text.
+
+    ``probes``: pid, literal (lower-cased, no wildcards).  ``values``:
+    distinct lower-cased ``value``.  The first n-gram of the literal is
+    looked up in the dictionary's n-gram index; ``contains`` checks the
+    candidates exactly.
+    """
+    lit = F.col("literal")
+    n = F.least(F.length(lit), F.lit(GRAM))
+    keyed = probes.filter(F.length(lit) > 0).select("pid", "literal", n.alias("n"), F.substring(lit, 1, GRAM).alias("g0"))
+    keyed = keyed.select("pid", "literal", "n", F.expr("substring(g0, 1, n)").alias("gram"))
+    index = gram_index(values)
+    cand = keyed.join(index, ["n", "gram"])
+    return cand.filter(F.col("value").contains(F.col("literal"))).select("pid", "value").distinct()
