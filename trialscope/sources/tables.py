@@ -66,3 +66,39 @@ def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
+
+
+def batch_path(root: str, batch_id: int) -> str:
+    """Folder holding what micro-batch ``batch_id`` wrote under ``root``."""
+    return f"{root.rstrip('/')}/batch={batch_id:012d}"
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(batch_id, folder) of every micro-batch output under ``root`` whose write committed."""
+    p, fs = _fs(spark, f"{root.rstrip('/')}/batch=*/_SUCCESS")
+    statuses = fs.globStatus(p) or []
+    out = []
+    for s in statuses:
+        folder = str(s.getPath().getParent().toString())
+        out.append((int(folder.rsplit("batch=", 1)[1]), folder))
+    return sorted(out)
+
+
+def read_batches(spark: SparkSession, root: str, schema, below: int | None = None) -> DataFrame:
+    """Union of the committed micro-batch outputs under ``root`` (only ids < ``below`` when given)."""
+    folders = [f for b, f in committed_batches(spark, root) if below is None or b < below]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` as a file-stream source.
+
+    A stream source lists a folder; a table stored as one parquet file is
+    not one.  Writing the last character as a one-letter glob class makes
+    the path a pattern that matches exactly that file (or that folder), and
+    Spark lists whatever the pattern matches.
+    """
+    path = table_path(tables_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
