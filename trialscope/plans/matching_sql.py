@@ -5,6 +5,7 @@ nested loop the Spark job avoids); verdicts are read with DuckDB's JSON
 functions over the raw response text.
 """
 
+from trialscope.plans.registry_sql import DEDUPE_TRIALS_SQL
 from trialscope.plans.search_sql import _dec, _strip
 
 _PATIENTS = f"""
@@ -58,14 +59,8 @@ pc AS (
 
 PATIENT_CANDIDATES_SQL = f"WITH {_CANDIDATES} SELECT * FROM pc"
 
-_DEDUPED = """
-td AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY nct_id
-              ORDER BY retrieved_at DESC NULLS LAST, trial DESC NULLS LAST, overall_status DESC NULLS LAST) AS k
-    FROM trials
-  ) WHERE k = 1
-)"""
+_DEDUPED = f"td AS ({DEDUPE_TRIALS_SQL})"
+
 
 MATCH_PROMPT_SQL = f"""
 WITH {_CANDIDATES}, {_DEDUPED},

@@ -25,10 +25,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """Shared folder for job outputs: ``spark.checkpoint.dir``, else under the warehouse folder.
+
+    Both are cluster-wide locations configured for the session; jobs never
+    fall back to a machine-local temporary folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/trialscope-runs"
     return root.rstrip("/")
 
 
