@@ -45,8 +45,8 @@ def _gram_at(v: Column, n: int):
     return at
 
 
-def gram_index(values: DataFrame, value: str = "value") -> DataFrame:
-    """(value, n, gram): every distinct 1..3-gram of each value, plus the empty gram."""
+def gram_index(values: DataFrame, value: str = "value", keys: tuple[str, ...] = ()) -> DataFrame:
+    """(keys..., value, n, gram): every distinct 1..3-gram of each value, plus the empty gram."""
     v = F.col(value)
     grams = F.array_distinct(
         F.flatten(
@@ -60,21 +60,26 @@ def gram_index(values: DataFrame, value: str = "value") -> DataFrame:
     )
     grams = F.filter(grams, lambda g: F.length(g["gram"]) == g["n"])
     every = F.array(F.struct(F.lit(0).alias("n"), F.lit("").alias("gram")))
-    staged = values.select(v.alias("value")).withColumn("_grams", F.concat(every, grams))
-    return staged.select("value", F.inline("_grams"))
+    staged = values.select(*keys, v.alias("value")).withColumn("_grams", F.concat(every, grams))
+    return staged.select(*keys, "value", F.inline("_grams"))
 
 
-def like_matches(patterns: DataFrame, values: DataFrame) -> DataFrame:
-    """All (pid, value) with ``value LIKE pattern``.
+def like_matches(patterns: DataFrame, values: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """All (pid, keys..., value) with ``value LIKE pattern`` and equal ``keys``.
 
-    ``patterns``: pid, literal (the lower-cased input, wildcards live),
-    pattern (the LIKE pattern).  ``values``: distinct lower-cased ``value``.
+    ``patterns``: pid, keys, literal (the lower-cased input, wildcards live),
+    pattern (the LIKE pattern).  ``values``: distinct (keys, lower-cased
+    ``value``).  An input without wildcards is checked with ``contains``,
+    which needs no per-row pattern compilation; only inputs with '%' or '_'
+    run the LIKE itself.
     """
     n, gram = probe(F.col("literal"))
-    probes = patterns.select("pid", "pattern", n.alias("n"), gram.alias("gram"))
-    index = gram_index(values)
-    cand = probes.join(index, ["n", "gram"])
-    return cand.filter(F.expr("value LIKE pattern")).select("pid", "value").distinct()
+    probes = patterns.select("pid", *keys, "literal", "pattern", n.alias("n"), gram.alias("gram"))
+    index = gram_index(values, keys=keys)
+    cand = probes.join(index, [*keys, "n", "gram"])
+    plain = ~F.col("literal").rlike("[%_]")
+    hit = F.when(plain, F.col("value").contains(F.col("literal"))).otherwise(F.expr("value LIKE pattern"))
+    return cand.filter(hit).select("pid", *keys, "value").distinct()
 
 
 def substring_matches(probes: DataFrame, values: DataFrame) -> DataFrame:

@@ -11,8 +11,6 @@ inside the scan function and costs one pass over the texts.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,21 +46,22 @@ def _scanner(literals: list[str]):
 def literal_hits(literals: DataFrame, texts: DataFrame) -> DataFrame:
     """Distinct (literal, nct_id) with the non-empty ``literal`` occurring in ``text``.
 
-    ``literals``: distinct non-empty ``literal`` strings.  ``texts``:
-    (nct_id, text).  The literal set is counted first and compiled in
-    chunks of at most ``CHUNK``, each chunk a separate pass.
+    ``literals``: ``literal`` strings.  ``texts``: (nct_id, text).  The
+    distinct literals are streamed to the driver partition by partition and
+    compiled in chunks of at most ``CHUNK``; each chunk is one scan of the
+    texts.
     """
-    lits = literals.filter(F.col("literal").isNotNull() & (F.col("literal") != "")).distinct()
-    n = lits.count()
-    if n == 0:
-        return texts.sparkSession.createDataFrame([], HIT_SCHEMA)
-    chunks = max(1, math.ceil(n / CHUNK))
-    keyed = lits.withColumn("_chunk", F.pmod(F.xxhash64("literal"), F.lit(chunks)))
-    parts = []
-    for c in range(chunks):
-        chunk = [r["literal"] for r in keyed.filter(F.col("_chunk") == c).select("literal").toLocalIterator()]
-        if chunk:
+    lits = literals.filter(F.col("literal").isNotNull() & (F.col("literal") != "")).select("literal").distinct()
+    parts, chunk = [], []
+    for row in lits.toLocalIterator():
+        chunk.append(row["literal"])
+        if len(chunk) == CHUNK:
             parts.append(texts.mapInPandas(_scanner(chunk), HIT_SCHEMA))
+            chunk = []
+    if chunk:
+        parts.append(texts.mapInPandas(_scanner(chunk), HIT_SCHEMA))
+    if not parts:
+        return texts.sparkSession.createDataFrame([], HIT_SCHEMA)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
