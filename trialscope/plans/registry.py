@@ -17,7 +17,7 @@ from trialscope.functions.text import criteria_split as split_criteria
 from trialscope.functions.text import age_days
 from trialscope.operators import ingest, maintenance, pages
 from trialscope.schema import TRIALS_SCHEMA
-from trialscope.sources.tables import new_run_dir, read_current, read_table, write_version
+from trialscope.sources.tables import ensure_checkpoint_dir, new_run_dir, read_current, read_table, write_version
 
 
 def _load_time(load_time: dt.datetime | None) -> dt.datetime:
@@ -65,6 +65,8 @@ def page_chain_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     studies = read_table(spark, tables_dir, "registry_studies").select(
         "run_id", "page_token", "next_page_token"
     )
+    # Each doubling round is checkpointed, so the lineage stays one round deep.
+    ensure_checkpoint_dir(spark)
     return pages.page_chain_order(studies)
 
 

@@ -106,3 +106,13 @@ def stream_path(tables_dir: str, name: str) -> str:
     """
     path = table_path(tables_dir, name)
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder ``DataFrame.checkpoint()`` writes to, set from ``scratch_root`` when the context has none."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = f"{scratch_root(spark)}/checkpoints"
+    spark.sparkContext.setCheckpointDir(root)
+    return root
