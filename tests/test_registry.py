@@ -107,3 +107,18 @@ def test_backfill_keeps_schema_and_is_idempotent(spark, any_dir, tmp_path):
     assert spark_rows(maintenance.backfill_mesh_terms(once)) == spark_rows(once)
     added = maintenance.backfill_mesh_terms(trials.drop("mesh_terms"))
     assert "mesh_terms" in added.columns
+
+
+def test_read_study_pages(spark, tmp_path):
+    # Made-up registry pages for the test: one compact, one pretty-printed, one broken.
+    study = {"protocolSection": {"identificationModule": {"nctId": "NCT00000001", "briefTitle": "A"}}}
+    other = {"protocolSection": {"identificationModule": {"nctId": "NCT00000002"}}, "hasResults": True}
+    (tmp_path / "p1.json").write_text(json.dumps({"studies": [study, other], "nextPageToken": "t2"}), encoding="utf-8")
+    (tmp_path / "p2.json").write_text(json.dumps({"studies": [study]}, indent=2), encoding="utf-8")
+    (tmp_path / "p3.json").write_text('{"studies": [', encoding="utf-8")
+    rows = ingest.read_study_pages(spark, str(tmp_path)).collect()
+    got = sorted((r.page_file.rsplit("/", 1)[1], r.page_token_next, r.position, json.loads(r.body)) for r in rows)
+    got = [(f, t, p, b["protocolSection"]["identificationModule"]["nctId"]) for f, t, p, b in got]
+    assert got == [("p1.json", "t2", 0, "NCT00000001"), ("p1.json", "t2", 1, "NCT00000002"), ("p2.json", None, 0, "NCT00000001")]
+    flat = ingest.flatten(ingest.parse_documents(ingest.read_study_pages(spark, str(tmp_path))), F.lit(None))
+    assert sorted(r.has_results for r in flat.collect()) == [False, False, True]
