@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from trialscope.functions.intervals import DOMAIN_MAX, dyadic_cover, enclosing_blocks
 from trialscope.functions.text import is_finite, like_contains, parse_decimal, ustrip
-from trialscope.operators import textmatch
+from trialscope.operators import maintenance, textmatch
 
 MAX_AGE_YEARS = 130
 # Largest candidate list returned with a patient (and sent for screening).
@@ -126,9 +126,11 @@ def candidate_blocks(keys: DataFrame, cache: DataFrame, trials: DataFrame) -> Da
     # Rows equal in nct_id and term lists pass the condition test alike; copies each count.
     allrows = matched.join(rows, ["nct_id", "tkey"])
     # Patients without a condition pass the condition test with every trials row.
-    if not keys.filter(F.col("cond_key") == NO_CONDITION).isEmpty():
-        everyone = rows.withColumn("cond_key", F.lit(NO_CONDITION))
-        allrows = allrows.unionByName(everyone.select(*allrows.columns))
+    # The semi join's right side is the distinct of one constant: at most one
+    # row, so broadcasting it is bounded and no shuffle of the rows is needed.
+    no_condition = keys.filter(F.col("cond_key") == NO_CONDITION).select("cond_key").distinct()
+    everyone = rows.withColumn("cond_key", F.lit(NO_CONDITION)).join(F.broadcast(no_condition), "cond_key", "left_semi")
+    allrows = allrows.unionByName(everyone.select(*allrows.columns))
     return allrows.select(
         "cond_key", "psex", "nct_id", F.explode(dyadic_cover(F.col("lo"), F.col("hi"))).alias("b")
     )
@@ -229,12 +231,22 @@ SCREENING_COLUMNS = [
 ]
 
 
-def prompt_bodies(valid: DataFrame, cands: DataFrame, unique_trials: DataFrame, cap: int = CANDIDATE_CAP) -> DataFrame:
+def screening_rows(trials: DataFrame, ids: DataFrame) -> DataFrame:
+    """Screening columns of the studies in ``ids``, one row per study as ``dedupe_trials`` keeps it.
+
+    Only the wanted studies and columns reach the dedupe shuffle; rows tied
+    on (retrieved_at, trial, overall_status) may be any of them.
+    """
+    cols = list(dict.fromkeys([*SCREENING_COLUMNS, "retrieved_at", "trial", "overall_status"]))
+    wanted = trials.select(*cols).join(ids.select("nct_id").distinct(), "nct_id", "left_semi")
+    return maintenance.dedupe_trials(wanted).select(*SCREENING_COLUMNS)
+
+
+def prompt_bodies(valid: DataFrame, cands: DataFrame, trials: DataFrame, cap: int = CANDIDATE_CAP) -> DataFrame:
     """(patient_id, prompt_body) for patients with 1..cap candidates, trials in list order."""
     listed = cands.filter((F.size("nct_ids") >= 1) & (F.size("nct_ids") <= cap))
     slots = listed.select("patient_id", F.posexplode("nct_ids").alias("pos", "nct_id"))
-    needed = slots.select("nct_id").distinct()
-    blocks = unique_trials.join(needed, "nct_id", "left_semi").select("nct_id", trial_block().alias("block"))
+    blocks = screening_rows(trials, slots).select("nct_id", trial_block().alias("block"))
     per_patient = slots.join(blocks, "nct_id").groupBy("patient_id").agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("pos", "block"))), lambda s: s["block"]), "\n\n"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.operators import maintenance, matching
+from trialscope.operators import matching
 from trialscope.sources.tables import new_run_dir, read_table
 
 # Price of screening, per million tokens, and the output-token ceiling of one request.
@@ -41,7 +41,7 @@ def match_prompt(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = _valid_patients(spark, tables_dir)
     trials = read_table(spark, tables_dir, "trials")
     cands = matching.candidates(valid, read_table(spark, tables_dir, "synonym_cache"), trials)
-    return matching.prompt_bodies(valid, cands, maintenance.dedupe_trials(trials))
+    return matching.prompt_bodies(valid, cands, trials)
 
 
 def match_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,9 +55,7 @@ def trials_by_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Screening columns of the trials sent with each verdict request, in sent order."""
     responses = read_table(spark, tables_dir, "verdict_responses")
     slots = responses.select("response_id", F.posexplode("sent_nct_ids").alias("position", "nct_id"))
-    needed = slots.select("nct_id").distinct()
-    trials = read_table(spark, tables_dir, "trials").join(needed, "nct_id", "left_semi")
-    unique = maintenance.dedupe_trials(trials).select(*matching.SCREENING_COLUMNS)
+    unique = matching.screening_rows(read_table(spark, tables_dir, "trials"), slots)
     return slots.join(unique, "nct_id").select(
         "response_id", F.col("position").cast("int").alias("position"), *matching.SCREENING_COLUMNS
     )
