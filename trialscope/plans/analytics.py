@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trialscope.operators import explore, programs
 from trialscope.sources.tables import read_table
 
-# The reference date of the stale-recruiting check when none is given.
+# The as-of date of the stale-recruiting check when none is given.
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 
 
