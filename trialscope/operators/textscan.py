@@ -5,8 +5,8 @@ n-gram index of the texts would be as large as the texts themselves, and a
 nested loop evaluates every (keyword, text) pair.  Instead the literals are
 compiled into one Aho-Corasick automaton and every text is scanned once,
 in time linear in its length whatever the number of literals.  Literals are
-split into chunks of bounded size; each chunk is shipped to the executors
-inside the scan function and costs one pass over the texts.
+split into chunks of bounded size; each chunk is broadcast to the executors
+once and costs one pass over the texts.
 """
 
 from __future__ import annotations
@@ -21,13 +21,15 @@ CHUNK = 50_000
 HIT_SCHEMA = T.StructType([T.StructField("literal", T.StringType()), T.StructField("nct_id", T.StringType())])
 
 
-def _scanner(literals: list[str]):
+def _scanner(literals):
+    """Scan function over Arrow batches; ``literals`` is a broadcast list of at most ``CHUNK`` strings."""
+
     def scan(batches):
         import ahocorasick
         import pandas as pd
 
         auto = ahocorasick.Automaton()
-        for lit in literals:
+        for lit in literals.value:
             auto.add_word(lit, lit)
         auto.make_automaton()
         for pdf in batches:
@@ -52,14 +54,15 @@ def literal_hits(literals: DataFrame, texts: DataFrame) -> DataFrame:
     texts.
     """
     lits = literals.filter(F.col("literal").isNotNull() & (F.col("literal") != "")).select("literal").distinct()
+    sc = texts.sparkSession.sparkContext
     parts, chunk = [], []
     for row in lits.toLocalIterator():
         chunk.append(row["literal"])
         if len(chunk) == CHUNK:
-            parts.append(texts.mapInPandas(_scanner(chunk), HIT_SCHEMA))
+            parts.append(texts.mapInPandas(_scanner(sc.broadcast(chunk)), HIT_SCHEMA))
             chunk = []
     if chunk:
-        parts.append(texts.mapInPandas(_scanner(chunk), HIT_SCHEMA))
+        parts.append(texts.mapInPandas(_scanner(sc.broadcast(chunk)), HIT_SCHEMA))
     if not parts:
         return texts.sparkSession.createDataFrame([], HIT_SCHEMA)
     out = parts[0]
