@@ -122,3 +122,15 @@ def test_read_study_pages(spark, tmp_path):
     assert got == [("p1.json", "t2", 0, "NCT00000001"), ("p1.json", "t2", 1, "NCT00000002"), ("p2.json", None, 0, "NCT00000001")]
     flat = ingest.flatten(ingest.parse_documents(ingest.read_study_pages(spark, str(tmp_path))), F.lit(None))
     assert sorted(r.has_results for r in flat.collect()) == [False, False, True]
+
+
+def test_scan_estimate_matches_files(spark, any_dir):
+    import os
+
+    got = R.scan_estimate(spark, any_dir).first()
+    path = os.path.join(any_dir, "trials.parquet")
+    files = [path] if os.path.isfile(path) else [
+        os.path.join(root, f) for root, _, names in os.walk(path) for f in names if f.endswith(".parquet")
+    ]
+    assert got.n_files == len(files)
+    assert got.total_bytes == sum(os.path.getsize(f) for f in files)
