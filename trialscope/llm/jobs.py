@@ -5,9 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.llm import decontaminate, line_dedup, near_duplicates, packing, quality
+from trialscope.llm import (
+    byte_model,
+    decontaminate,
+    line_dedup,
+    near_duplicates,
+    nearest,
+    packing,
+    personal_data,
+    quality,
+    token_files,
+    warc,
+)
 from trialscope.llm.tokens import default_tokenizer
-from trialscope.sources.tables import read_table
+from trialscope.sources.tables import new_run_dir, read_table
 
 #: Quality from which a document is good enough to train on.
 GOOD = 0.7
@@ -58,3 +69,52 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.fit(quality.labelled_texts(docs, read_table(spark, tables_dir, "labels")))
     scored = docs.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), model.scorer(F.col("text")).alias("score"))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the regular forms."""
+    found = personal_data.personal_data(read_table(spark, tables_dir, "documents"))
+
+    def listed(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        F.col("id").alias("doc_id"), *map(count, personal_data.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a byte model and under word counts, learnt from six sevenths of the ids."""
+    learns = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2, F.lit(True))
+    scored = byte_model.scores(read_table(spark, tables_dir, "documents").select("doc_id", "text", learns.alias("learns")))
+    return scored.select(F.col("id").alias("doc_id"), (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a web archive of all pages holds for each page, read back from the archive's files."""
+    path = new_run_dir(spark, "warc")
+    warc.write_warc(read_table(spark, tables_dir, "pages"), path)
+    records = warc.read_warc(spark, path, payloads=False).where("problem is null")
+
+    def page(name: str):
+        return F.regexp_extract(name, r"page:(\d+)", 1).try_cast("long")
+
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
+def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place and checksum of each document's ids in the corpus' token files, read back from them."""
+    path = new_run_dir(spark, "token-files")
+    token_files.write_tokens(read_table(spark, tables_dir, "documents"), path, default_tokenizer(), end=2)
+    return token_files.with_checksums(token_files.read_tokens(spark, path)).withColumnRenamed("id", "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    found = nearest.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
