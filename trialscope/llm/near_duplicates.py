@@ -15,9 +15,9 @@ signature.
 
 Search.  Signatures are cut into bands; texts that agree in a band share a
 bucket.  In each bucket one text leads and every other one is compared with it
-exactly.  Texts unlike the leader then lead in their turn, so that no pair in a
-bucket is missed, while a bucket of thousands of copies takes one comparison a
-copy.  With the default 25 bands of 5 a pair at the threshold meets in a bucket
+exactly.  Texts unlike the leader are then compared with the rest of the bucket, in
+blocks, so that no pair in a bucket is missed, while a bucket of thousands of close
+copies takes one comparison a copy.  With the default 25 bands of 5 a pair at the threshold meets in a bucket
 with probability 0.99995.
 """
 
@@ -37,8 +37,10 @@ from trialscope.llm import textarrays as ta
 from trialscope.llm.components import connected_components
 from trialscope.llm.storage import written
 
-#: Candidate pairs that may be sent to all executors: 16 bytes each.
-BROADCAST_PAIRS = 1_000_000
+#: Rows of up to three numbers that may be sent to all executors.
+BROADCAST_ROWS = 1_000_000
+#: Texts compared at once in one task, and columns of the matrices that hold their shingles.
+BLOCK_ASKING, BLOCK_HELD, MATRIX_COLUMNS = 500, 2000, 4096
 
 
 def _counted(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,32 +104,42 @@ def _bags(row: np.ndarray, shingle: np.ndarray, count: np.ndarray, rows: int) ->
     return [low[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
+def _bag_of(column: pa.Array, words: int) -> tuple[ta.Words, np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    found = ta.words(column, ta.ALNUM)
+    hashed = found.hashed()
+    return found, hashed, _counted(*ta.shingles(hashed, found.first, words))
+
+
 def _sketched(batches: Iterator[pa.RecordBatch], words: int, bands: int, depth: int) -> Iterator[pa.RecordBatch]:
+    """Number of each text, the same for equal word sequences, and its band keys."""
     for batch in batches:
         for part in ta.slices(batch, "text"):
-            found = ta.words(part["text"], ta.ALNUM)
-            hashed = found.hashed()
-            values, first = ta.shingles(hashed, found.first, words)
-            bag = _counted(values, first)
+            found, hashed, bag = _bag_of(part["text"], words)
             keys = _band_keys(signatures(*bag, part.num_rows, bands * depth), bands)
             data, offsets = ta.text_bytes(part["text"])
             nodes = [
                 hashlib.blake2b((hashed[a:b] if b > a else data[c:d]).tobytes(), digest_size=8, salt=b"" if b > a else b"raw").digest()
                 for a, b, c, d in zip(found.first[:-1], found.first[1:], offsets[:-1], offsets[1:], strict=True)
             ]
-            filled = np.diff(first) > 0
+            filled = np.diff(found.first) > 0
             yield pa.RecordBatch.from_arrays(
                 [
                     part["id"],
                     part["text_key"],
                     pa.array(np.frombuffer(b"".join(nodes), "<i8")),
                     pa.array([k if f else [] for k, f in zip(keys, filled, strict=True)], pa.list_(pa.int64())),
-                    pa.array(_bags(*bag, part.num_rows), pa.binary()),
                 ],
-                ["id", "text_key", "node", "bands", "bag"],
+                ["id", "text_key", "node", "bands"],
             )
 
 
+def _bagged(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in ta.slices(batch, "text"):
+            bags = _bags(*_bag_of(part["text"], words)[2], part.num_rows)
+            yield pa.RecordBatch.from_arrays([part["node"], pa.array(bags, pa.binary())], ["node", "bag"])
+
+
 @F.pandas_udf(DoubleType())
 def bag_overlap(left: pd.Series, right: pd.Series) -> pd.Series:
     """Weighted Jaccard similarity of two bags."""
@@ -139,50 +151,108 @@ def bag_overlap(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+def _small(rows: DataFrame) -> DataFrame:
+    """``rows`` marked for broadcast if they are few enough; a shuffle join otherwise."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def _compared(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     """Similarity of each pair (leader, node)."""
     pairs = written(pairs, "pairs")
-    if pairs.count() <= BROADCAST_PAIRS:
-        with_bag = bags.join(F.broadcast(pairs), "node")
-    else:
-        with_bag = bags.join(pairs, "node")
-    leader = bags.select(F.col("node").alias("leader"), F.col("bag").alias("leader_bag"))
-    both = with_bag.join(leader, "leader")
+    leaders = bags.join(_small(pairs.select("leader").distinct()), bags["node"] == F.col("leader"), "left_semi")
+    with_bag = bags.join(_small(pairs), "node")
+    both = with_bag.join(leaders.select(F.col("node").alias("leader"), F.col("bag").alias("leader_bag")), "leader")
     return written(both.select("leader", "node", bag_overlap("bag", "leader_bag").alias("similarity")), "compared", batch_rows=250)
 
 
-def _links(open_rows: DataFrame, bags: DataFrame, similarity: float) -> DataFrame | None:
-    """All links between texts that share a bucket, for rows (bucket, node, weight), up to links implied by others.
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Weighted Jaccard similarity of every left bag with every right one.
 
-    Each round every bucket has leaders among the texts that no leader was like:
-    one at first, the text with most company, then ever more.  Distance obeys the
-    triangle inequality, so after the first round a text too close to the leader
-    to be like any of those left over leaves the bucket.
+    Shingles that only one of all the bags holds overlap with nothing and are left out of
+    the matrices, so these stay narrow however many copies there are.
+    """
+    sizes = np.array([len(b) for b in [*left, *right]])
+    marks = np.concatenate([*left, *right])
+    distinct, code, times = np.unique(marks, return_inverse=True, return_counts=True)
+    column = np.cumsum(times > 1) - 1
+    owner, shared = np.repeat(np.arange(len(sizes)), sizes), times[code] > 1
+    owner, column = owner[shared], column[code[shared]]
+    both = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(column.max(initial=-1)) + 1, MATRIX_COLUMNS):
+        here = (column >= start) & (column < start + MATRIX_COLUMNS)
+        held = np.zeros((len(sizes), MATRIX_COLUMNS), np.float32)
+        held[owner[here], column[here] - start] = 1
+        both += held[: len(left)] @ held[len(left) :].T
+    return both / np.maximum(sizes[: len(left), None] + sizes[None, len(left) :] - both, 1)
+
+
+def _joined(similar: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that connect what the matrix connects, without repeating a connection."""
+    names, at = np.unique(np.r_[left, right], return_inverse=True)
+    label = np.arange(len(names))
+    own, other = at[: len(left)], at[len(left) :]
+    for i, row in enumerate(similar):
+        near = other[row]
+        groups, first = np.unique(label[near], return_index=True)
+        new = groups != label[own[i]]
+        for j in near[first[new]]:
+            yield int(left[i]), int(names[j])
+        label[np.isin(label, groups[new])] = label[own[i]]
+
+
+def _rest(rows: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Links (u, v) of unsettled texts with any other text of their bucket, for rows (bucket, node, settled).
+
+    Both sides of a bucket are dealt to blocks, and each pair of blocks is compared in
+    one task as a whole; only links leave it.
     """
-    rows = open_rows.select("bucket", "node", "weight", F.lit(False).alias("settled"))
-    links, leaders_each = None, 1
-    while True:
-        seat = F.pmod(F.xxhash64("node", F.lit(leaders_each)), F.lit(leaders_each))
-        leaders = rows.where("not settled").groupBy("bucket", seat.alias("seat")).agg(F.max_by("node", F.struct("weight", "node")).alias("leader")).drop("seat")
-        matched = rows.join(leaders, "bucket")
-        compared = _compared(matched.where("node != leader").select("leader", "node").distinct(), bags)
-        found = compared.where(F.col("similarity") >= similarity).select(F.col("leader").alias("u"), F.col("node").alias("v"))
-        links = found if links is None else links.union(found)
-        seen = matched.join(compared, ["leader", "node"], "left")
-        rows = seen.groupBy("bucket", "node").agg(
-            F.first("weight").alias("weight"),
-            (F.bool_or("settled") | F.coalesce(F.max("similarity") >= similarity, F.lit(False))).alias("settled"),
-            F.max("similarity").alias("closest"),
-            F.bool_or(F.col("leader") == F.col("node")).alias("led"),
-        ).where("not led")
-        left = rows.where("not settled").groupBy("bucket").agg(F.max("closest").alias("most"))
-        rows = rows.join(left, "bucket")
-        if leaders_each == 1:
-            rows = rows.where(~F.col("settled") | (F.col("closest") <= F.col("most") + (1 - similarity) + 1e-9))
-        rows = written(rows.select("bucket", "node", "weight", "settled"), "buckets")
-        if rows.isEmpty():
-            return links
-        leaders_each *= 4
+    made_of = [F.bit_xor(F.xxhash64("node", "settled", F.lit(i))).alias(f"made_of_{i}") for i in (0, 1)]
+    sizes = rows.groupBy("bucket").agg(F.count_if(~F.col("settled")).alias("asking"), F.count("*").alias("held"), *made_of)
+    # Bands repeat each other's buckets: one of those with the same texts is enough.
+    sizes = sizes.where("held > 1").groupBy("asking", "held", "made_of_0", "made_of_1").agg(F.min("bucket").alias("bucket"))
+    blocks = sizes.select("bucket", F.ceil(F.col("asking") / BLOCK_ASKING).cast("int").alias("across"), F.ceil(F.col("held") / BLOCK_HELD).cast("int").alias("down"))
+    placed = rows.join(blocks, "bucket").join(bags, "node")
+
+    def part(count: str):
+        return F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+
+    def each(count: str):
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    asking = placed.where("not settled").select("bucket", "node", "bag", "down", part("across").alias("i")).select("bucket", "node", "bag", "i", each("down").alias("j"))
+    held = placed.select("bucket", "node", "bag", "across", part("down").alias("j")).select("bucket", "node", "bag", "j", each("across").alias("i"))
+    # New names, then the old ones again: both sides come from one table and would be mistaken for each other.
+    held = held.toDF(*(f"held_{c}" for c in held.columns)).toDF(*held.columns)
+
+    def linked(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        links = []
+        if len(left) and len(right):
+            sides = [[np.frombuffer(b, "<u4") for b in side["bag"]] for side in (left, right)]
+            links = list(_joined(_overlaps(*sides) >= similarity, left["node"].to_numpy(), right["node"].to_numpy()))
+        return pd.DataFrame(links, columns=["u", "v"], dtype="int64")
+
+    keys = ["bucket", "i", "j"]
+    return written(asking.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(linked, "u long, v long"), "links")
+
+
+def _links(members: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Links between texts that share a bucket, for rows (bucket, node, weight), up to links implied by others.
+
+    In each bucket the text with most company leads and is compared with all others.
+    Those like it are settled.  Those unlike it are then compared with every text of
+    the bucket.  Distance obeys the triangle inequality, so a settled text too close to
+    the leader to be like any of those left over takes no part in that.
+    """
+    leaders = members.groupBy("bucket").agg(F.max_by("node", F.struct("weight", "node")).alias("leader"))
+    matched = written(members.select("bucket", "node").join(leaders, "bucket").where("node != leader"), "led")
+    compared = _compared(matched.select("leader", "node").distinct(), bags)
+    found = compared.where(F.col("similarity") >= similarity).select(F.col("leader").alias("u"), F.col("node").alias("v"))
+
+    rows = matched.join(compared.distinct(), ["leader", "node"]).select("bucket", "node", "similarity", (F.col("similarity") >= similarity).alias("settled"))
+    left = rows.where("not settled").groupBy("bucket").agg(F.max("similarity").alias("most"))
+    rows = rows.join(left, "bucket").where(~F.col("settled") | (F.col("similarity") <= F.col("most") + (1 - similarity) + 1e-9))
+    rows = written(rows.select("bucket", "node", "settled"), "unsettled")
+    return found.union(_rest(rows, bags, similarity))
 
 
 def near_duplicates(
@@ -205,7 +275,7 @@ def near_duplicates(
     counting as empty, are duplicates only of equal texts.
     """
     source = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    schema = f"id {source.schema['id'].dataType.simpleString()}, text_key long, node long, bands array<long>, bag binary"
+    schema = f"id {source.schema['id'].dataType.simpleString()}, text_key long, node long, bands array<long>"
     sketches = written(source.mapInArrow(lambda batches: _sketched(batches, words, bands, depth), schema), "sketches")
 
     cells = sketches.select("node", F.explode("bands").alias("bucket"))
@@ -213,8 +283,10 @@ def near_duplicates(
     members = written(cells.join(shared, "bucket").distinct(), "members")
     company = members.groupBy("bucket").agg(F.count("*").alias("company"))
     weight = members.join(company, "bucket").groupBy("node").agg(F.sum("company").alias("weight"))
-    candidates = sketches.select("node", "bag").join(weight.select("node"), "node", "left_semi")
-    bags = written(candidates.groupBy("node").agg(F.first("bag").alias("bag")), "bags")
+    one = sketches.join(weight.select("node"), "node", "left_semi").groupBy("node").agg(F.min(F.struct("id", "text_key")).alias("row"))
+    one = _small(written(one.select("node", F.col("row.id").alias("one_id"), F.col("row.text_key").alias("one_key")), "representatives"))
+    texts = source.join(one, F.col("id").eqNullSafe(F.col("one_id")) & (F.col("text_key") == F.col("one_key"))).select("node", "text")
+    bags = written(texts.mapInArrow(lambda batches: _bagged(batches, words), "node long, bag binary"), "bags")
     links = _links(members.join(weight, "node"), bags, similarity)
 
     classes = connected_components(links)
