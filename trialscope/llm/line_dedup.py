@@ -13,12 +13,19 @@ count as one document and get the same result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 3
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where ``use`` reads it for each element of an array."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _places(lines: Column) -> Column:
     """Positions of the lines that hold more than white space."""
     marked = F.transform(lines, lambda line, i: F.when(line.rlike(r"\S"), i))
@@ -28,20 +35,25 @@ def _places(lines: Column) -> Column:
 def _window_keys(lines: Column, size: int) -> Column:
     """One 128-bit key, as two numbers, for each window of a document."""
     filled = F.filter(lines, lambda line: line.rlike(r"\S"))
-    count = F.greatest(F.size(filled) - size + 1, F.least(F.size(filled), F.lit(1)))
-    starts = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
     hashed = F.transform(filled, lambda line: F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(size), line).alias("b")))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(hashed, i, size))), F.transform(
-        starts, lambda i: F.xxhash64(F.lit(size), F.slice(hashed, i, size))
-    )
+
+    def keys(lines: Column) -> Column:
+        count = F.greatest(F.size(lines) - size + 1, F.least(F.size(lines), F.lit(1)))
+        starts = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: _once(F.slice(lines, i, size), key))
+
+    def key(window: Column) -> Column:
+        return F.struct(F.xxhash64(window).alias("a"), F.xxhash64(F.lit(size), window).alias("b"))
+
+    return _once(hashed, keys)
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """Runs of lines to cut: (id, text_key, from_line, to_line), counting non-blank lines from 0."""
-    a, b = _window_keys(F.split(F.col(text_col), "\n"), window)
+    keys = _window_keys(F.split(F.col(text_col), "\n"), window)
     windows = (
         docs.where(F.col(text_col).isNotNull())
-        .select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.arrays_zip(a.alias("a"), b.alias("b")).alias("keys"))
+        .select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), keys.alias("keys"))
         .select("id", "text_key", F.posexplode("keys").alias("at", "key"))
         .select("id", "text_key", "at", "key.a", "key.b")
     )
@@ -56,18 +68,20 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def _without(text: Column, spans: Column) -> Column:
     """Join what lies between the spans, which are sorted and apart."""
-    lines = F.split(text, "\n")
-    places = _places(lines)
 
-    def place(nth: Column) -> Column:
-        return F.coalesce(F.get(places, nth), F.size(lines))
+    def kept(doc: Column) -> Column:
+        def place(nth: Column) -> Column:
+            return F.coalesce(F.get(doc["places"], nth), F.size(doc["lines"]))
 
-    def gap(i: Column) -> Column:
-        begin = F.when(i == 0, F.lit(0)).otherwise(place(F.get(spans, i - 1)["to_line"] + 1))
-        end = F.when(i == F.size(spans), F.size(lines)).otherwise(place(F.get(spans, i)["from_line"]))
-        return F.slice(lines, begin + 1, F.greatest(end - begin, F.lit(0)))
+        def gap(i: Column) -> Column:
+            begin = F.when(i == 0, F.lit(0)).otherwise(place(F.get(doc["spans"], i - 1)["to_line"] + 1))
+            end = F.when(i == F.size(doc["spans"]), F.size(doc["lines"])).otherwise(place(F.get(doc["spans"], i)["from_line"]))
+            return F.slice(doc["lines"], begin + 1, F.greatest(end - begin, F.lit(0)))
 
-    return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(spans)), gap)), "\n")
+        return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(doc["spans"])), gap)), "\n")
+
+    lines = F.split(text, "\n")
+    return _once(F.struct(lines.alias("lines"), _places(lines).alias("places"), spans.alias("spans")), kept)
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
@@ -85,7 +99,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     row_id, row_text = F.col("row").getField(id_col), F.col("row").getField(text_col)
     joined = rows.join(spans, row_id.eqNullSafe(F.col("id")) & (F.xxhash64(row_text) == F.col("text_key")), "left")
     filled = F.size(_places(F.split(row_text, "\n")))
-    cut = F.aggregate("spans", F.lit(0), lambda n, s: n + F.least(s["to_line"] + 1, filled) - s["from_line"])
+    cut = _once(filled, lambda count: F.aggregate("spans", F.lit(0), lambda n, s: n + F.least(s["to_line"] + 1, count) - s["from_line"]))
     text = F.when(F.col("spans").isNull(), row_text).otherwise(_without(row_text, F.col("spans")))
-    kept = [(text if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns if c != "removed_lines"]
-    return joined.select(*kept, F.coalesce(cut, F.lit(0)).alias("removed_lines"))
+    cleaned = joined.select("row", text.alias("cleaned"), F.coalesce(cut, F.lit(0)).alias("cut"))
+    kept = [F.col("cleaned" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns if c != "removed_lines"]
+    return cleaned.select(*kept, F.col("cut").alias("removed_lines"))
