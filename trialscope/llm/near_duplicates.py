@@ -35,10 +35,8 @@ from pyspark.sql.types import DoubleType
 
 from trialscope.llm import textarrays as ta
 from trialscope.llm.components import connected_components
-from trialscope.llm.storage import written
+from trialscope.llm.storage import small, written
 
-#: Rows of up to three numbers that may be sent to all executors.
-BROADCAST_ROWS = 1_000_000
 #: Texts compared at once in one task, and columns of the matrices that hold their shingles.
 BLOCK_ASKING, BLOCK_HELD, MATRIX_COLUMNS = 500, 2000, 4096
 
@@ -151,16 +149,11 @@ def bag_overlap(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def _small(rows: DataFrame) -> DataFrame:
-    """``rows`` marked for broadcast if they are few enough; a shuffle join otherwise."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def _compared(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     """Similarity of each pair (leader, node)."""
     pairs = written(pairs, "pairs")
-    leaders = bags.join(_small(pairs.select("leader").distinct()), bags["node"] == F.col("leader"), "left_semi")
-    with_bag = bags.join(_small(pairs), "node")
+    leaders = bags.join(small(pairs.select("leader").distinct()), bags["node"] == F.col("leader"), "left_semi")
+    with_bag = bags.join(small(pairs), "node")
     both = with_bag.join(leaders.select(F.col("node").alias("leader"), F.col("bag").alias("leader_bag")), "leader")
     return written(both.select("leader", "node", bag_overlap("bag", "leader_bag").alias("similarity")), "compared", batch_rows=250)
 
@@ -284,7 +277,7 @@ def near_duplicates(
     company = members.groupBy("bucket").agg(F.count("*").alias("company"))
     weight = members.join(company, "bucket").groupBy("node").agg(F.sum("company").alias("weight"))
     one = sketches.join(weight.select("node"), "node", "left_semi").groupBy("node").agg(F.min(F.struct("id", "text_key")).alias("row"))
-    one = _small(written(one.select("node", F.col("row.id").alias("one_id"), F.col("row.text_key").alias("one_key")), "representatives"))
+    one = small(written(one.select("node", F.col("row.id").alias("one_id"), F.col("row.text_key").alias("one_key")), "representatives"))
     texts = source.join(one, F.col("id").eqNullSafe(F.col("one_id")) & (F.col("text_key") == F.col("one_key"))).select("node", "text")
     bags = written(texts.mapInArrow(lambda batches: _bagged(batches, words), "node long, bag binary"), "bags")
     links = _links(members.join(weight, "node"), bags, similarity)

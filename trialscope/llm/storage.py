@@ -5,9 +5,12 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialscope.sources.tables import new_run_dir
 
+#: Rows of up to three numbers that may be sent to all executors.
+BROADCAST_ROWS = 1_000_000
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -33,3 +36,8 @@ def written(df: DataFrame, label: str, batch_rows: int = 2000, **options: str) -
     with arrow_batch_rows(spark, batch_rows):
         df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small(rows: DataFrame) -> DataFrame:
+    """``rows`` marked for broadcast if they are few enough; as they are, for a shuffle join, otherwise."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

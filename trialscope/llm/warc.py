@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.llm.storage import written
+from trialscope.llm.storage import small, written
 
 #: Bytes of an archive file aimed at; a file is read by one task.
 FILE_BYTES = 16 << 20
@@ -40,7 +40,8 @@ def write_warc(pages: DataFrame, path: str) -> None:
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("bytes", F.octet_length("html")).withColumn("digest", F.sha1(F.col("html").cast("binary")))
     shared = rows.where(F.col("bytes") >= LEAST_SHARED).groupBy("digest").agg(F.max("page_id").alias("first"), F.count("*").alias("n"))
-    joined = rows.join(shared.where("n > 1").drop("n"), "digest", "left")
+    shared = small(written(shared.where("n > 1").drop("n"), "shared-payloads"))
+    joined = rows.join(shared, "digest", "left")
     revisit = F.coalesce(F.col("first") != F.col("page_id"), F.col("first").isNotNull())
 
     def line(name: str, value: Column) -> Column:
