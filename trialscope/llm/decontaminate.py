@@ -22,10 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialscope.llm import textarrays as ta
+from trialscope.llm.storage import written
 
 SPAN = 10
 GRAM = 5
 REACH = SPAN - GRAM
+#: Words as a Java pattern.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Words before a fingerprint, its own, and those after it.
 CONTEXT = REACH + SPAN
 #: Bits of the filter that drops document fingerprints no item has: 4 MB whatever the benchmark's size.
@@ -81,11 +84,18 @@ def _fingerprints(found: ta.Words, short: list[int], items: bool) -> Iterator[tu
 
 
 def _marked(batches: Iterator[pa.RecordBatch], keys: list[str], short: list[int], known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Fingerprint rows: the key columns, gram, position, need and context; ``known`` holds the filter's bits."""
+    """Fingerprint rows: the key columns, gram, position, need and context.
+
+    ``known`` holds the filter's bits, for documents; these also give a row each that
+    needs nothing and has the number of words as its position.
+    """
     for batch in batches:
         for part in ta.slices(batch, "text"):
             found = ta.words(part["text"], ta.ALNUM)
             values = found.hashed()
+            if known is not None:
+                zero, words = pa.array(np.zeros(part.num_rows, np.int64)), pa.array(np.diff(found.first))
+                yield pa.RecordBatch.from_arrays([*(part[k] for k in keys), zero, words, zero, pa.array([b""] * part.num_rows)], [*keys, "gram", "at", "need", "around"])
             for row, at, gram, need in _fingerprints(found, short, known is None):
                 if known is not None:
                     cell = gram & np.uint64(FILTER_BITS - 1)
@@ -126,13 +136,13 @@ def _filter_bits(items: DataFrame) -> np.ndarray:
     return out
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Spans of documents that lie in a benchmark item: (id, text_key, item_id, from_word, to_word), words counted from 0.
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans of documents that lie in a benchmark item, and the number of words of each document.
 
-    ``docs`` has (id, text), ``benchmark`` (item_id, text).
+    ``docs`` has (id, text), ``benchmark`` (item_id, text).  The spans are (id, text_key,
+    item_id, from_word, to_word), with words counted from 0; the numbers (id, text_key, n_words).
     """
-    lower = F.lower  # lengths of items only; words themselves are lower-cased byte by byte
-    sizes = benchmark.select(F.regexp_count(lower("text"), F.lit(WORD)).alias("n")).where((F.col("n") > 0) & (F.col("n") < SPAN))
+    sizes = benchmark.select(F.regexp_count("text", F.lit(WORD)).alias("n")).where((F.col("n") > 0) & (F.col("n") < SPAN))
     short = sorted(r.n for r in sizes.distinct().collect())
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     fields = "gram long, at long, need long, around binary"
@@ -146,18 +156,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     source = docs.select("id", F.xxhash64("text").alias("text_key"), "text")
     id_type = source.schema["id"].dataType.simpleString()
     marks = source.mapInArrow(lambda b: _marked(b, ["id", "text_key"], short, known), f"id {id_type}, text_key long, {fields}")
-    return marks.join(items, ["gram", "need"]).mapInArrow(
+    marks = written(marks, "fingerprints")
+    spans = marks.where("need > 0").join(items, ["gram", "need"]).mapInArrow(
         _extended, f"id {id_type}, text_key long, item_id {item_type}, from_word long, to_word long"
     )
-
-
-#: Words as a Java pattern.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+    return spans, marks.where("need = 0").select("id", "text_key", F.col("at").alias("n_words"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: id, text_key, n_words, n_hit words and the sorted ids (as text) of the items found in it."""
-    hits = benchmark_hits(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), benchmark)
+    hits, every = benchmark_hits(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), benchmark)
     spans = hits.groupBy("id", "text_key", "from_word", "to_word").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
     order = Window.partitionBy("id", "text_key").orderBy("from_word", "to_word")
     covered = F.coalesce(F.max("to_word").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -165,11 +173,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     per_doc = spans.withColumn("new", new).groupBy("id", "text_key").agg(
         F.sum("new").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
     )
-    every = docs.select(
-        F.col(id_col).alias("doc"),
-        F.xxhash64(text_col).alias("key"),
-        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
-    )
+    every = every.toDF("doc", "key", "n_words")
     joined = every.join(per_doc, F.col("doc").eqNullSafe(F.col("id")) & (F.col("key") == F.col("text_key")), "left")
     return joined.select(
         F.col("doc").alias("id"),
@@ -182,7 +186,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a window of a benchmark item; all columns stay."""
-    hits = benchmark_hits(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), benchmark)
+    hits, _ = benchmark_hits(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), benchmark)
     found = hits.select("id", "text_key").distinct()
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
     row_id, key = F.col("row").getField(id_col), F.xxhash64(F.col("row").getField(text_col))
