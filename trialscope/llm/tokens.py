@@ -60,27 +60,25 @@ class Encoder:
         self._feed = self._tokenizer.encode("\n", add_special_tokens=False).ids
         self._known: dict[bytes, bytes] = {}
 
-    def _learn(self, new: list[bytes]) -> None:
-        """Encode new pieces, hundreds in one text with line feeds between them."""
+    def _learn(self, new: list[bytes]) -> list[bytes]:
+        """Ids of new pieces, each as 32-bit numbers; hundreds are encoded in one text with line feeds between them."""
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        alone = [p for p in new if b"\n" in p or len(self._feed) != 1]
-        plain = [p for p in new if not (b"\n" in p or len(self._feed) != 1)]
+        out: dict[bytes, bytes] = {}
+        plain = [p for p in new if b"\n" not in p] if len(self._feed) == 1 else []
         groups = [plain[i : i + 500] for i in range(0, len(plain), 500)]
         for group, coded in zip(groups, self._batch([b"\n".join(g) for g in groups]), strict=True):
-            ends = np.r_[np.flatnonzero(coded == self._feed[0]), len(coded)]
-            if len(ends) != len(group):
-                alone += group
-                continue
-            held, at = coded.astype("<u4").tobytes(), 0
-            for piece, end in zip(group, ends.tolist(), strict=True):
-                self._known[piece] = held[4 * at : 4 * end]
-                at = end + 1
-        for piece, coded in zip(alone, self._batch(alone), strict=True):
-            self._known[piece] = coded.astype("<u4").tobytes()
+            ends = [*np.flatnonzero(coded == self._feed[0]).tolist(), len(coded)]
+            if len(ends) == len(group):
+                held, starts = coded.tobytes(), [0, *(e + 1 for e in ends[:-1])]
+                out.update(zip(group, [held[4 * a : 4 * b] for a, b in zip(starts, ends, strict=True)], strict=True))
+        alone = [p for p in new if p not in out]
+        out.update(zip(alone, (c.tobytes() for c in self._batch(alone)), strict=True))
+        self._known.update(out)
+        return [out[p] for p in new]
 
     def _batch(self, texts: list[bytes]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
 
     def encode(self, column: pa.Array, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows one after another, and each row's start with the end of all; ``end`` follows each row."""
@@ -88,20 +86,25 @@ class Encoder:
         starts = _cuts(data, offsets)
         codes, pieces = ta.encode_runs(data, np.diff(np.r_[starts, len(data)]))
         pieces = pieces.to_pylist()
-        self._learn([p for p in pieces if p not in self._known])
-        ids = [self._known[p] if p in self._known else b"" for p in pieces]
+        ids = list(map(self._known.get, pieces))
+        new = [i for i, held in enumerate(ids) if held is None]
+        for i, held in zip(new, self._learn([pieces[i] for i in new]), strict=True):
+            ids[i] = held
+        first = np.searchsorted(starts, offsets)
+        if end is not None:
+            codes = np.insert(codes, first[1:], len(ids))
+            ids.append(np.uint32(end).astype("<u4").tobytes())
+            first = first + np.arange(len(first))
         flat = np.frombuffer(b"".join(ids), "<u4")
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        begins = np.cumsum(sizes) - sizes
+        sizes = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+        begins = np.cumsum(sizes, dtype=np.int32) - sizes
         many = sizes[codes]
         total = np.zeros(len(codes) + 1, np.int64)
         np.cumsum(many, out=total[1:])
-        first = total[np.searchsorted(starts, offsets)]
-        out = flat[np.arange(total[-1]) + np.repeat(begins[codes] - total[:-1], many)]
-        if end is not None:
-            out = np.insert(out, first[1:], np.uint32(end))
-            first = first + np.arange(len(first))
-        return out, first
+        # Each id's place among the pieces' ids: its place in the text, moved as far as its piece is.
+        place = np.repeat(begins[codes] - total[:-1].astype(np.int32), many)
+        place += np.arange(len(place), dtype=np.int32)
+        return flat.take(place), total[first]
 
 
 @lru_cache(maxsize=2)
