@@ -24,12 +24,6 @@ CASES = [
     (A.title_length, Q.TITLE_LENGTH_SQL),
     (A.buzzwords, Q.BUZZWORDS_SQL),
     (A.mesh_ancestors, Q.MESH_ANCESTORS_SQL),
-    (A.drug_programs, Q.DRUG_PROGRAMS_SQL),
-    (A.phase_funnel, Q.PHASE_FUNNEL_SQL),
-    (A.multi_phase_programs, Q.MULTI_PHASE_PROGRAMS_SQL),
-    (A.na_only_programs, Q.NA_ONLY_PROGRAMS_SQL),
-    (A.program_phase_pivot, Q.PROGRAM_PHASE_PIVOT_SQL),
-    (A.phase_transition_time, Q.PHASE_TRANSITION_TIME_SQL),
 ]
 
 

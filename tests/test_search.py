@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck
+from trialscope.functions.text import parse_integer
+from trialscope.operators import search
 from trialscope.plans import search as S
 from trialscope.plans import search_sql as Q
+from trialscope.schema import LIST_COLUMNS, TRIALS_SCHEMA
 
 CASES = [
     (S.search_request_validate, Q.SEARCH_REQUEST_VALIDATE_SQL),
     (S.synonyms_for_conditions, Q.SYNONYMS_FOR_CONDITIONS_SQL),
     (S.search_matches, Q.SEARCH_MATCHES_SQL),
     (S.search_totals, Q.SEARCH_TOTALS_SQL),
-    (S.search_page, Q.SEARCH_PAGE_SQL),
 ]
 
 
@@ -22,8 +25,25 @@ def test_matches_oracle(spark, any_dir, job, sql):
     assert_same_rows(job(spark, any_dir), duck(any_dir), sql)
 
 
-def test_pages_concatenate(spark, sf_dir):
-    pages = S.search_page(spark, sf_dir)
-    for r in pages.groupBy("request_id").agg({"rank": "max"}).collect():
-        got = pages.filter(pages.request_id == r.request_id).count()
-        assert got >= 1
+def test_pages_hold_their_share_of_the_matches(spark, sf_dir):
+    totals = {r.request_id: r.total for r in S.search_totals(spark, sf_dir).collect()}
+    ranks = {}
+    for r in S.search_page(spark, sf_dir).select("request_id", "rank").collect():
+        ranks.setdefault(r.request_id, []).append(r["rank"])
+    assert ranks
+    for request_id, found in ranks.items():
+        first, last = min(found), max(found)
+        assert sorted(found) == list(range(first, last + 1)) and last <= totals[request_id]
+
+
+@pytest.mark.parametrize("page", ["1", "2", "3", "9223372036854775807", "99999999999999999999"])
+def test_any_page_number(spark, page):
+    rows = [(f"NCT{i:08d}", "RECRUITING" if i % 2 else "COMPLETED") for i in range(5)]
+    trials = spark.createDataFrame(rows, "nct_id string, overall_status string")
+    missing = [F.lit(None).cast(TRIALS_SCHEMA[c].dataType).alias(c) for c in LIST_COLUMNS if c not in trials.columns]
+    matched = trials.select(F.lit(1).alias("request_id"), "*", *missing)
+    spec = spark.createDataFrame([(1, "availability", False, page, 2)], "request_id int, sort_col string, sort_desc boolean, page string, page_size long")
+    got = search.page_rows(spec.withColumn("page", parse_integer(F.col("page"))), matched).orderBy("rank").collect()
+    order = ["NCT00000001", "NCT00000003", "NCT00000000", "NCT00000002", "NCT00000004"]
+    first = 2 * (int(page) - 1)
+    assert [(r["rank"], r.nct_id) for r in got] == [(first + i + 1, n) for i, n in enumerate(order[first : first + 2])]

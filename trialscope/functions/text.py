@@ -123,11 +123,6 @@ def year_month_year(c: Column) -> Column:
     return F.when(ok, F.substring(c, 1, 4).cast("int"))
 
 
-def leading_year(c: Column) -> Column:
-    """First four characters as an integer, null when they are not one."""
-    return F.substring(c, 1, 4).try_cast("bigint")
-
-
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INTEGER = r"^[+-]?[0-9]+$"
 
@@ -139,9 +134,13 @@ def parse_decimal(c: Column) -> Column:
 
 
 def parse_integer(c: Column) -> Column:
-    """Integer text (sign and padding allowed) to bigint; null otherwise."""
+    """Integer text (sign and padding allowed) to bigint; null otherwise.
+
+    Integers beyond bigint become its largest or smallest value.
+    """
     s = ustrip(c)
-    return F.when(s.rlike(_INTEGER), s.try_cast("bigint"))
+    limit = F.when(s.startswith("-"), F.lit(-(2**63))).otherwise(F.lit(2**63 - 1))
+    return F.when(s.rlike(_INTEGER), F.coalesce(s.try_cast("bigint"), limit))
 
 
 def is_finite(c: Column) -> Column:

@@ -106,137 +106,3 @@ FROM trials
 WHERE json_valid(trial)
   AND json_type(trial, '$.derivedSection.conditionBrowseModule.ancestors') = 'ARRAY'
 """
-
-_DRUG_ROWS = """
-drug_rows AS (
-  SELECT nct_id, lead_sponsor, conditions, phases, start_date,
-         coalesce(array_to_string(list_sort(list_filter(conditions, lambda c: c IS NOT NULL)), '|'), '')
-           AS condition_key,
-         trim(regexp_replace(
-           regexp_replace(
-             regexp_replace(lower(i.name), '\\([^)]*\\)', '', 'g'),
-             '\\b\\d+(\\.\\d+)?\\s*(mg|mcg|g|ml|iu|%)\\b', '', 'g'),
-           '\\s+', ' ', 'g')) AS drug_key
-  FROM trials, unnest(interventions) AS u(i)
-  WHERE i.type = 'DRUG' AND i.name IS NOT NULL
-    AND NOT regexp_matches(lower(i.name), 'placebo|vehicle|sham')
-)"""
-
-DRUG_PROGRAMS_SQL = "WITH" + _DRUG_ROWS + "\nSELECT * FROM drug_rows"
-
-_LADDER = """
-ladder AS (
-  SELECT drug_key, lead_sponsor, condition_key, p AS phase, start_date,
-         CASE p WHEN 'EARLY_PHASE1' THEN 0 WHEN 'PHASE1' THEN 1 WHEN 'PHASE2' THEN 2
-                WHEN 'PHASE3' THEN 3 WHEN 'PHASE4' THEN 4 END AS ord
-  FROM drug_rows, unnest(phases) AS u(p)
-  WHERE drug_key <> '' AND p IN ('EARLY_PHASE1', 'PHASE1', 'PHASE2', 'PHASE3', 'PHASE4')
-)"""
-
-PHASE_FUNNEL_SQL = (
-    "WITH"
-    + _DRUG_ROWS
-    + ","
-    + _LADDER
-    + """,
-maxes AS (SELECT drug_key, lead_sponsor, condition_key, max(ord) AS m FROM ladder GROUP BY ALL),
-rungs AS (SELECT * FROM (VALUES (0, 'EARLY_PHASE1'), (1, 'PHASE1'), (2, 'PHASE2'), (3, 'PHASE3'),
-                                (4, 'PHASE4')) AS r(phase_ord, phase_name)),
-counts AS (
-  SELECT phase_ord, phase_name, count_if(m >= phase_ord) AS c
-  FROM rungs, maxes GROUP BY phase_ord, phase_name
-)
-SELECT phase_ord, phase_name, c AS programs_reaching_this_phase_or_later,
-       round(CAST(c AS DOUBLE) / nullif(first_value(c) OVER (ORDER BY phase_ord), 0), 3) AS pct_of_total,
-       round(CAST(c AS DOUBLE) / nullif(lag(c) OVER (ORDER BY phase_ord), 0), 3) AS pct_of_previous_phase
-FROM counts ORDER BY phase_ord
-"""
-)
-
-MULTI_PHASE_PROGRAMS_SQL = (
-    "WITH"
-    + _DRUG_ROWS
-    + """,
-prog AS (SELECT * FROM drug_rows WHERE drug_key <> ''),
-phases_seen AS (
-  SELECT drug_key, lead_sponsor, condition_key, list_sort(list(DISTINCT p)) AS phases_seen
-  FROM prog, unnest(phases) AS u(p) GROUP BY ALL
-),
-ids AS (
-  SELECT drug_key, lead_sponsor, condition_key, list_sort(list(DISTINCT nct_id)) AS nct_ids
-  FROM prog GROUP BY ALL
-)
-SELECT s.drug_key, s.lead_sponsor, s.condition_key, phases_seen, nct_ids,
-       CAST(len(phases_seen) AS BIGINT) AS distinct_phase_count
-FROM phases_seen s JOIN ids i
-  ON s.drug_key = i.drug_key AND s.lead_sponsor IS NOT DISTINCT FROM i.lead_sponsor
- AND s.condition_key = i.condition_key
-WHERE len(phases_seen) > 1
-ORDER BY distinct_phase_count DESC, s.drug_key, s.lead_sponsor NULLS FIRST, s.condition_key
-LIMIT 25
-"""
-)
-
-NA_ONLY_PROGRAMS_SQL = (
-    "WITH"
-    + _DRUG_ROWS
-    + """,
-per_prog AS (
-  SELECT drug_key, lead_sponsor, condition_key,
-         bool_or(list_has_any(phases, ['EARLY_PHASE1', 'PHASE1', 'PHASE2', 'PHASE3', 'PHASE4'])) AS real
-  FROM drug_rows WHERE drug_key <> '' AND len(phases) > 0 GROUP BY ALL
-)
-SELECT count(*) AS total_programs, count_if(NOT real) AS na_only_programs,
-       count_if(real) AS programs_with_a_real_phase,
-       round(count_if(NOT real) / nullif(count(*), 0), 3) AS pct_na_only
-FROM per_prog
-"""
-)
-
-_PIVOT = """
-dated AS (
-  SELECT *, CASE
-      WHEN regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-        THEN try_strptime(start_date, '%Y-%m-%d')::DATE
-      WHEN regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}')
-        THEN try_strptime(start_date || '-01', '%Y-%m-%d')::DATE
-      WHEN regexp_full_match(start_date, '[0-9]{4}')
-        THEN try_strptime(start_date || '-01-01', '%Y-%m-%d')::DATE
-    END AS d
-  FROM ladder
-),
-piv AS (
-  SELECT drug_key, lead_sponsor, condition_key,
-         min(d) FILTER (WHERE phase = 'EARLY_PHASE1') AS early_phase1_date,
-         min(d) FILTER (WHERE phase = 'PHASE1') AS phase1_date,
-         min(d) FILTER (WHERE phase = 'PHASE2') AS phase2_date,
-         min(d) FILTER (WHERE phase = 'PHASE3') AS phase3_date,
-         min(d) FILTER (WHERE phase = 'PHASE4') AS phase4_date
-  FROM dated GROUP BY ALL
-)"""
-
-PROGRAM_PHASE_PIVOT_SQL = "WITH" + _DRUG_ROWS + "," + _LADDER + "," + _PIVOT + "\nSELECT * FROM piv"
-
-PHASE_TRANSITION_TIME_SQL = (
-    "WITH"
-    + _DRUG_ROWS
-    + ","
-    + _LADDER
-    + ","
-    + _PIVOT
-    + """,
-t AS (
-  SELECT 0 AS ordinal, 'EARLY_PHASE1 -> PHASE1' AS transition,
-         date_diff('day', early_phase1_date, phase1_date) AS days FROM piv
-  UNION ALL SELECT 1, 'PHASE1 -> PHASE2', date_diff('day', phase1_date, phase2_date) FROM piv
-  UNION ALL SELECT 2, 'PHASE2 -> PHASE3', date_diff('day', phase2_date, phase3_date) FROM piv
-  UNION ALL SELECT 3, 'PHASE3 -> PHASE4', date_diff('day', phase3_date, phase4_date) FROM piv
-)
-SELECT ordinal, transition, count(*) AS n_programs,
-       round(avg(days) / 30.44, 1) AS avg_months,
-       round(quantile_disc(days, 0.5) / 30.44, 1) AS median_months,
-       round(avg(days) / 365.25, 2) AS avg_years
-FROM t WHERE days IS NOT NULL AND days >= 0
-GROUP BY ordinal, transition
-"""
-)

@@ -22,8 +22,8 @@ def _valid_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
 def patients_validate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every patient marked valid or rejected with its reason; rejected profiles are written aside."""
     checked = matching.validate_patients(read_table(spark, tables_dir, "patients")).drop("condition")
-    if out_dir is not None:
-        checked.filter(~F.col("valid")).write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/quarantine")
+    out = out_dir or new_run_dir(spark, "patients")
+    checked.filter(~F.col("valid")).write.mode("errorifexists").parquet(f"{out.rstrip('/')}/quarantine")
     return checked
 
 

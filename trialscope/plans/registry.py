@@ -21,7 +21,7 @@ from trialscope.sources.tables import ensure_checkpoint_dir, new_run_dir, read_c
 
 
 def _load_time(load_time: dt.datetime | None) -> dt.datetime:
-    return load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return load_time or dt.datetime.now(dt.timezone.utc)
 
 
 def _valid_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Jobs behind the search site: display text, landing figures, SQL audit and ad-hoc SQL."""
+"""Jobs behind the search site: display text, landing figures, and the audit of submitted SQL."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialscope.operators import adhoc, display, sqlguard
-from trialscope.sources.tables import new_run_dir, read_table
+from trialscope.operators import display, sqlguard
+from trialscope.sources.tables import read_table
 
 
 def location_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,10 +37,3 @@ def sql_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit of submitted SQL texts: allowed or refused, with the reason."""
     subs = read_table(spark, tables_dir, "sql_submissions")
     return sqlguard.guard(subs).select("submission_id", "allowed", "reason", "cleaned_sql")
-
-
-def adhoc_sql(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run every allowed submitted SQL text read-only; at most 500 rows each."""
-    out = out_dir or new_run_dir(spark, "adhoc-sql")
-    guarded = sqlguard.guard(read_table(spark, tables_dir, "sql_submissions"))
-    return adhoc.run_allowed(spark, guarded, read_table(spark, tables_dir, "trials"), out)

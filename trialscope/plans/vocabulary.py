@@ -9,6 +9,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from trialscope.operators import vocab
@@ -92,8 +93,10 @@ def read_cache(spark: SparkSession, tables_dir: str, cache_dir: str | None) -> D
         return base
     try:
         added = spark.read.schema(CACHE_SCHEMA).parquet(f"{cache_dir.rstrip('/')}/*")
-    except Exception:  # no run has appended yet
-        return base
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return base  # no run has appended yet
     return base.unionByName(added)
 
 
@@ -113,11 +116,12 @@ def vocab_flat_rows(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Write one delimited row per alternate name (with a header line); return the written rows."""
     out = out_dir or new_run_dir(spark, "vocab-flat")
     rows = vocab.flat_rows(Vocabulary(spark, tables_dir).expand(_keywords(spark, tables_dir)))
-    rows.write.mode("errorifexists").option("header", True).csv(out)
+    layout = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.mode("errorifexists").options(**layout).csv(out)
     schema = "keyword string, descriptor_id string, descriptor_label string, concept_id string, concept_label string, alternate_name string"
     # Empty strings are written quoted ("") and nulls as nothing; reading with
     # a null marker that never occurs keeps the quoted ones as ''.
-    return spark.read.schema(schema).option("header", True).option("nullValue", "\u0000").csv(out)
+    return spark.read.schema(schema).options(**layout, multiLine=True, nullValue="\u0000").csv(out)
 
 
 def vocab_nested(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -20,8 +20,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the parquet table ``name`` from the folder ``tables_dir``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read the parquet table ``name`` from the folder ``tables_dir``; of a table written in versions, the newest."""
+    path = table_path(tables_dir, name)
+    return spark.read.parquet(current_version(spark, path) or path)
 
 
 def scratch_root(spark: SparkSession) -> str:
