@@ -33,6 +33,8 @@ END = 256
 SYMBOLS = 257
 BITS = 9
 BLOCK_BYTES = 16 << 20
+#: Keys are written in order: their differences take half the room.
+SORTED_NUMBERS = {"parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "false", "compression": "zstd"}
 #: Groups of the trie: each holds whole two-symbol contexts.
 TRIE_GROUPS = 256
 
@@ -165,8 +167,8 @@ def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lear
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.coalesce(learns_col, F.lit(False)).alias("learns"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     source = source.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(size // BLOCK_BYTES + 1)))
-    held = written(source.groupBy("block").applyInArrow(_counted, "block long, is_word boolean, key long, n long"), "runs")
-    totals = written(held.groupBy("is_word", "key").agg(F.sum("n").alias("n")), "totals")
+    held = written(source.groupBy("block").applyInArrow(_counted, "block long, is_word boolean, key long, n long"), "runs", **SORTED_NUMBERS)
+    totals = written(held.groupBy("is_word", "key").agg(F.sum("n").alias("n")).sortWithinPartitions("is_word", "key"), "totals", **SORTED_NUMBERS)
 
     texts = source.where("learns").count()
     words = totals.where("is_word and n > 0").agg(F.sum("n"), F.count("*")).first()
