@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trialscope.llm import (
     byte_model,
     decontaminate,
+    lexical,
     line_dedup,
     near_duplicates,
     nearest,
@@ -15,13 +16,20 @@ from trialscope.llm import (
     personal_data,
     quality,
     token_files,
+    url_filter,
     warc,
+    whitening,
 )
+from trialscope.llm.storage import written
 from trialscope.llm.tokens import default_tokenizer
 from trialscope.sources.tables import new_run_dir, read_table
 
 #: Quality from which a document is good enough to train on.
 GOOD = 0.7
+#: Hosts and paths to keep pages from, or not to.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+#: Vector entries are compared in steps of 1/64, as whole numbers above zero.
+STEPS, OFFSET = 64, 1_000_000
 
 
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,3 +126,46 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     found = nearest.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rules for its host and path."""
+    judge = url_filter.load(spark.createDataFrame(URL_RULES, "host string, path string, verdict string")).judge
+    url = F.col("url")
+    pages = read_table(spark, tables_dir, "pages").select("page_id", url_filter.host_of(url).alias("host"), url_filter.path_of(url).alias("path"))
+    return pages.withColumn("judged", judge(F.col("host"), F.col("path"))).select("page_id", "host", "path", "judged.*")
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    found = lexical.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark").select("item_id", "text"), k=50)
+    return found.select("item_id", "rank", F.col("id").alias("doc_id"), "score")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 whitened components of every vector, a row for each, with figures to check them by.
+
+    ``deviation`` is null where it exceeds a 64-bit number.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings").where(whitening.usable(F.col("embedding")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * STEPS) + OFFSET)
+    vectors = written(vectors.select("vec_id", steps.alias("vector")), "vectors")
+    size = whitening.commonest_length(vectors)
+    vectors = vectors.where(F.size("vector") == size)
+    model = whitening.fit(vectors, components=32)
+    sums = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col").alias("total"), F.count("*").alias("n")).orderBy("pos").collect()
+    n = F.lit(sums[0].n if sums else 0).cast("long")
+    totals = F.array(*[F.lit(r.total).cast("long") for r in sums])
+    apart = F.zip_with("vector", totals, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda a, d: F.try_add(a, F.try_multiply(d, d)))
+    shares = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    rows = vectors.select("vec_id", n.alias("n"), deviation.alias("deviation"), F.posexplode(model.apply(F.col("vector"))).alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("at")).alias("explained"),
+        F.lit(model.identity_error(vectors)).alias("identity_error"),
+    )
