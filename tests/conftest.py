@@ -22,6 +22,8 @@ TABLES = [
     "patients",
     "verdict_responses",
     "sql_submissions",
+    "registry_history",
+    "screening_answers",
 ]
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +67,42 @@ def test_verdict_checks(spark):
         8: "invalid json",
         9: "not an object",
     }
+
+
+def test_screening_of_candidates(spark):
+    # Made-up replies of the model, most of them with a defect.
+    def reply(overall="Eligible", **changes):
+        return json.dumps({"overall": overall, "ineligible_criteria": [], "uncertain_criteria": [], "eligible_criteria": ["a"], **changes})
+
+    cands = spark.createDataFrame([(1, ["N1", "N2", "N2", "N3", "N4"]), (2, ["N1"]), (3, []), (4, None)], "patient_id long, nct_ids array<string>")
+    answers = [
+        (1, 1, "N1", 5, "end_turn", reply("Uncertain")),
+        (2, 1, "N1", 5, "end_turn", reply()),
+        (3, 1, "N1", 9, "refusal", None),
+        (4, 1, "N2", 1, "end_turn", reply("eligible")),
+        (5, 1, "N2", 2, "max_tokens", reply()[:-9]),
+        (6, 1, "N3", 1, "end_turn", reply(eligible_criteria="a")),
+        (7, 2, "N9", 1, "end_turn", reply()),
+        (8, 2, "N1", 1, "end_turn", "[]"),
+    ]
+    rows = [(i, p, n, dt.datetime(2024, 1, day), stop, body) for i, p, n, day, stop, body in answers]
+    typed = matching.parse_answers(spark.createDataFrame(rows, "answer_id long, patient_id long, nct_id string, answered_at timestamp, stop_reason string, body string"))
+    got = matching.screening_results(matching.screened_pairs(cands), typed).orderBy("patient_id", "nct_id").collect()
+    assert [(r.patient_id, r.nct_id, r.state, r.problem, r.overall, r.eligible_criteria) for r in got] == [
+        (1, "N1", "judged", None, "Eligible", ["a"]),
+        (1, "N2", "failed", "cut off", None, None),
+        (1, "N3", "failed", "invalid eligible_criteria", None, None),
+        (1, "N4", "open", None, None, None),
+        (2, "N1", "failed", "no json object", None, None),
+    ]
+
+
+def test_every_reply_is_used_or_written_aside(spark, any_dir, tmp_path):
+    results = M.eligibility_screening(spark, any_dir, str(tmp_path / "out"))
+    aside = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    answers = spark.read.parquet(f"{any_dir}/screening_answers.parquet")
+    judged = results.where("state = 'judged'").select("patient_id", "nct_id")
+    usable = answers.join(aside.select("answer_id"), "answer_id", "left_anti")
+    assert {tuple(r) for r in usable.select("patient_id", "nct_id").collect()} == {tuple(r) for r in judged.collect()}
+    listed = M.patient_candidates(spark, any_dir).selectExpr("patient_id", "explode(array_distinct(nct_ids)) nct_id")
+    assert sorted(map(tuple, listed.collect())) == sorted((r.patient_id, r.nct_id) for r in results.collect())

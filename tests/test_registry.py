@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck, spark_rows
 from trialscope.functions.text import age_days, criteria_split
-from trialscope.operators import ingest, maintenance
+from trialscope.operators import history, ingest, maintenance
 from trialscope.plans import registry as R
 from trialscope.plans import registry_sql as RQ
 from trialscope.plans import site as S
@@ -23,6 +23,7 @@ CASES = [
     (R.criteria_split, RQ.CRITERIA_SPLIT_SQL),
     (R.page_chain_order, RQ.PAGE_CHAIN_ORDER_SQL),
     (R.dedupe_trials, RQ.DEDUPE_TRIALS_SQL),
+    (R.study_status_periods, RQ.STUDY_STATUS_PERIODS_SQL),
     (R.backfill_mesh_terms, RQ.BACKFILL_MESH_TERMS_SQL),
     (S.location_summary, SQ.LOCATION_SUMMARY_SQL),
     (S.labelize, SQ.LABELIZE_SQL),
@@ -134,3 +135,45 @@ def test_scan_estimate_matches_files(spark, any_dir):
     ]
     assert got.n_files == len(files)
     assert got.total_bytes == sum(os.path.getsize(f) for f in files)
+
+
+def study(nct_id, **status):
+    """A made-up study document."""
+    return {"protocolSection": {"identificationModule": {"nctId": nct_id}, "statusModule": status}}
+
+
+def test_status_periods(spark):
+    """Made-up documents: status, day, position and run; the last of a day is the one that counts."""
+    told = [
+        ("A", 1, 0, 1), ("A", 2, 0, 1), ("B", 3, 0, 1), (None, 4, 0, 1), (None, 5, 0, 1), ("A", 6, 0, 1),
+        ("C", 2, 1, 0), ("A", 2, 2, 0), ("X", 3, 0, 0), ("A", 6, 0, 1), ("B", 6, 0, 1),
+    ]
+    rows = [(run, at, dt.datetime(2024, 1, day), json.dumps(study("N1", overallStatus=s) if s else study("N1"))) for s, day, at, run in told]
+    docs = ingest.parse_documents(spark.createDataFrame([*rows, *rows[::-1]], "run_id long, position int, fetched_at timestamp, body string"))
+    got = history.status_periods(history.observed_status(docs)).orderBy("valid_from").collect()
+    days = [(r.overall_status, r.valid_from.day, r.valid_to and r.valid_to.day) for r in got]
+    assert days == [("A", 1, 3), ("B", 3, 4), (None, 4, 6), ("B", 6, None)]
+
+
+def test_load_from_page_files(spark, tmp_path):
+    pages = tmp_path / "pages"
+    pages.mkdir()
+    first = {"studies": [study("N1", overallStatus="RECRUITING"), study(""), study("N2"), study("N1")], "nextPageToken": "t2"}
+    (pages / "1.json").write_text(json.dumps(first, indent=2))
+    (pages / "2.json").write_text(json.dumps({"studies": [study("N3", startDateStruct={"date": "2024-01"}), 7]}))
+    (pages / "3.json").write_text(json.dumps({"studies": []}))
+    (pages / "4.json").write_text('{"studies": [')
+    out, at = str(tmp_path / "trials.parquet"), dt.datetime(2024, 5, 1)
+    R.ingest_page_files(spark, str(pages), out, at)
+    loaded = read_table(spark, str(tmp_path), "trials")
+    assert loaded.columns == TRIALS_COLUMNS
+    rows = loaded.orderBy("nct_id", "overall_status").collect()
+    assert [(r.nct_id, r.overall_status, r.start_date, r.phases) for r in rows] == [
+        ("N1", None, None, []), ("N1", "RECRUITING", None, []), ("N2", None, None, []), ("N3", None, "2024-01", []),
+    ]
+    assert {r.retrieved_at for r in rows} == {at}
+    assert json.loads(rows[3].trial) == study("N3", startDateStruct={"date": "2024-01"})
+    assert spark.read.parquet(f"{out}/_quarantine/*").count() == 2
+    (pages / "1.json").unlink()
+    R.ingest_page_files(spark, str(pages), out, at)
+    assert [r.nct_id for r in read_table(spark, str(tmp_path), "trials").collect()] == ["N3"]

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck
 from trialscope.functions.text import parse_integer
-from trialscope.operators import search
+from trialscope.operators import filterset, search
+from trialscope.operators.filterset import SearchFilters
+from trialscope.operators import ingest, maintenance
 from trialscope.plans import search as S
 from trialscope.plans import search_sql as Q
 from trialscope.schema import LIST_COLUMNS, TRIALS_SCHEMA
+from trialscope.sources.tables import read_table
 
 CASES = [
     (S.search_request_validate, Q.SEARCH_REQUEST_VALIDATE_SQL),
@@ -47,3 +50,54 @@ def test_any_page_number(spark, page):
     order = ["NCT00000001", "NCT00000003", "NCT00000000", "NCT00000002", "NCT00000004"]
     first = 2 * (int(page) - 1)
     assert [(r["rank"], r.nct_id) for r in got] == [(first + i + 1, n) for i, n in enumerate(order[first : first + 2])]
+
+
+def test_single_searches_find_what_logged_ones_find(spark, any_dir):
+    """One search for each filter, and some for several at once, taken from the log."""
+    fields = [f for f in SearchFilters.__dataclass_fields__]
+    logged = read_table(spark, any_dir, "search_requests").where("source = 'web'").orderBy("request_id").collect()
+    invalid = {r.request_id for r in S.search_request_validate(spark, any_dir).where("not valid").collect()}
+    pages = {}
+    for row in S.search_page(spark, any_dir).orderBy("rank").collect():
+        pages.setdefault(row.request_id, []).append((row["rank"], *[row[c] for c in LIST_COLUMNS]))
+    totals = {r.request_id: r.total for r in S.search_totals(spark, any_dir).collect()}
+    seen: set[str] = set()
+    for request in logged:
+        filters = SearchFilters(**{f: tuple(request[f]) if isinstance(request[f], list) else request[f] for f in fields})
+        given = {f for f in fields if getattr(filters, f)} - {"page", "page_size"}
+        if given <= seen:
+            continue
+        seen |= given
+        if request.request_id in invalid:
+            with pytest.raises(ValueError, match="invalid"):
+                S.search_single(spark, any_dir, filters)
+            continue
+        got = S.search_single(spark, any_dir, filters).orderBy("rank").collect()
+        assert [(r["rank"], *[r[c] for c in LIST_COLUMNS]) for r in got] == pages.get(request.request_id, []), filters
+        assert {r.total for r in got} <= {totals[request.request_id]}
+
+
+def test_invalid_values_end_before_any_table_is_read(spark):
+    for name, value in {"age": "131", "enrollment_min": "2.5", "start_year_max": "x"}.items():
+        with pytest.raises(ValueError, match=f"invalid {name}"):
+            filterset.checked_spec(spark, SearchFilters(**{name: value}))
+
+
+def test_single_search_pushes_its_filters_into_the_scan(spark, sf_dir, capsys):
+    S.search_single(spark, sf_dir, SearchFilters(statuses=("RECRUITING",), has_results="true", enrollment_min="5")).explain("formatted")
+    pushed = capsys.readouterr().out.partition("PushedFilters")[2]
+    for part in ("EqualTo(overall_status,RECRUITING)", "EqualTo(has_results,true)", "GreaterThanOrEqual(enrollment_count"):
+        assert part in pushed
+
+
+def test_alerts_are_the_difference_of_two_full_searches(spark, any_dir):
+    spec, _, trials = S._inputs(spark, any_dir)
+    newest, _ = ingest.newest_trials(read_table(spark, any_dir, "registry_studies"))
+
+    def found(landed):
+        return {tuple(r) for r in search.matched_rows(spec, maintenance.upsert_trials(trials, landed)).collect()}
+
+    before, after = found(newest.limit(0)), found(newest)
+    want = {(*pair, "new") for pair in after - before} | {(*pair, "gone") for pair in before - after}
+    got = [tuple(r) for r in S.search_alerts(spark, any_dir).collect()]
+    assert len(got) == len(set(got)) and set(got) == want

@@ -13,6 +13,7 @@ CASES = [
     (V.vocab_term_hits, Q.VOCAB_TERM_HITS_SQL),
     (V.vocab_lookup, Q.VOCAB_LOOKUP_SQL),
     (V.vocab_expand, Q.VOCAB_EXPAND_SQL),
+    (V.condition_coding, Q.CONDITION_CODING_SQL),
     (V.synonyms_flat, Q.SYNONYMS_FLAT_SQL),
     (V.synonyms_prewarm, Q.SYNONYMS_PREWARM_SQL),
     (V.vocab_flat_rows, Q.VOCAB_FLAT_ROWS_SQL),
@@ -34,3 +35,35 @@ def test_prewarm_twice_appends_nothing(spark, sf_dir, tmp_path):
     keys = {r.keyword for r in V.synonyms_flat(spark, sf_dir).collect()}
     cached = {r.cache_key for r in V.read_cache(spark, sf_dir, cache_dir).collect()}
     assert keys <= cached
+
+
+@pytest.mark.parametrize("limit,most", [(10, 10), (2, 3)])
+def test_keyword_file_against_trying_every_label(spark, sf_dir, tmp_path, limit, most):
+    vocabulary = V.Vocabulary(spark, sf_dir)
+    headings = [(r.descriptor_label, r.descriptor_id) for r in vocabulary.descriptors.collect()]
+    names = [(r.term_label, r.term_id, r.concept_id) for r in vocabulary.terms.collect()]
+    owners = {(r.preferred_concept_id, r.descriptor_id) for r in vocabulary.descriptors.collect()}
+    owners |= {(r.concept_id, r.descriptor_id) for r in vocabulary.concepts.collect()}
+    typed = [headings[0][0], headings[0][0].upper(), names[5][0], names[7][0][:4], "c", "Ca", "no such name", headings[3][0] + "x"]
+    path = tmp_path / "keywords.txt"
+    path.write_text("\n".join([*typed, "", "  ", f"\u00a0{typed[0]} ", typed[0]]) + "\r\n", encoding="utf-8")
+    want = []
+    for keyword in set(typed):
+        for match, fits in {"exact": str.__eq__, "startswith": str.startswith}.items():
+            hits = sorted((label.lower(), i) for label, i in headings if fits(label.lower(), keyword.lower()))[:limit]
+            listed = [i for _, i in hits]
+            for _, _, concept in sorted((label.lower(), i, c) for label, i, c in names if fits(label.lower(), keyword.lower()))[:limit]:
+                listed += sorted(d for c, d in owners if c == concept and d not in listed)
+            want += [(keyword, match, at, d) for at, d in enumerate(listed[:most], 1)]
+    got = V.vocab_file_lookup(spark, sf_dir, str(path), limit=limit, max_descriptors=most).collect()
+    assert want and sorted(map(tuple, got)) == sorted(want)
+
+
+def test_conditions_are_coded_by_whole_names(spark):
+    trials = spark.createDataFrame(
+        [("N1", ["Heart\u00a0 Attack ", "heart attack", None, " "]), ("N2", ["HEART ATTACK", "attack"]), ("N2", ["attack"]), ("N3", [])],
+        "nct_id string, conditions array<string>",
+    )
+    names = spark.createDataFrame([("heart attack", "D1", "Infarction"), ("heart attack", "D2", "Attack, Heart")], "name string, descriptor_id string, descriptor_label string")
+    got = {tuple(r) for r in V.vocab.coded_conditions(trials, names).collect()}
+    assert got == {("heart attack", "D1", "Infarction", 2), ("heart attack", "D2", "Attack, Heart", 2), ("attack", None, None, 1)}

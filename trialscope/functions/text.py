@@ -28,6 +28,11 @@ def ustrip(c: Column) -> Column:
     return F.regexp_replace(c, f"^{WS}+|{WS}+$", "")
 
 
+def plain_words(c: Column) -> Column:
+    """Lower-cased text with each run of Unicode white space as one blank and none at the ends."""
+    return F.lower(F.trim(F.regexp_replace(c, f"{WS}+", " ")))
+
+
 def blank_to_null(c: Column) -> Column:
     """Stripped text, or null when nothing but white space is left."""
     s = ustrip(c)
@@ -60,7 +65,6 @@ def age_days(c: Column) -> Column:
 
 _EXCL_HEADER = f"(?iu)\\n{WS}*Exclusion Criteria:?{WS}*\\n"
 _INCL_HEADER = f"(?iu)^{WS}*Inclusion Criteria:?{WS}*\\n"
-_SPLIT_MARK = "\u0000"
 
 
 def criteria_split(c: Column) -> tuple[Column, Column]:
@@ -87,10 +91,8 @@ def criteria_split(c: Column) -> tuple[Column, Column]:
 # with an optional fraction and a unit mg, mcg, g, ml, iu or %, at ASCII word
 # boundaries), collapse white space, trim.
 _PARENS = r"\([^)]*\)"
-_DOSE = (
-    f"(?<!{_WORD})[0-9]+(?:\\.[0-9]+)?{_ASCII_WS}*"
-    f"(?:mg(?!{_WORD})|mcg(?!{_WORD})|g(?!{_WORD})|ml(?!{_WORD})|iu(?!{_WORD})|%(?={_WORD}))"
-)
+_DOSE = f"(?<!{_WORD})[0-9]+(?:\\.[0-9]+)?{_ASCII_WS}*(?:(?:mg|mcg|g|ml|iu)(?!{_WORD})|%(?={_WORD}))"
+
 # Arms that are not an active drug.
 NON_DRUG_ARM = "placebo|vehicle|sham"
 

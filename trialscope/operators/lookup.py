@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from trialscope.functions.text import ustrip
 from trialscope.schema import LIST_COLUMNS
 
-# Columns of a single study's detail view: everything but the raw JSON and
-# the derived mesh terms.
+# Columns of a single study's detail view: everything but the raw JSON, the
+# derived mesh terms and the eligibility text, which is shown in its two parts.
 DETAIL_COLUMNS = [
     "nct_id",
     "brief_title",

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from trialscope.functions.intervals import DOMAIN_MAX, dyadic_cover, enclosing_blocks
 from trialscope.functions.text import is_finite, like_contains, parse_decimal, ustrip
 from trialscope.operators import maintenance, textmatch
+from trialscope.sources.tables import staged
 
 MAX_AGE_YEARS = 130
 # Largest candidate list returned with a patient (and sent for screening).
@@ -146,7 +147,8 @@ def candidates(valid: DataFrame, cache: DataFrame, trials: DataFrame, cap: int =
         F.bround(F.col("age_years") * 365, 0).cast("bigint").alias("d"),
     )
     keys = pats.select("cond_key", "cond_text").dropDuplicates(["cond_key"])
-    blocks = candidate_blocks(keys, cache, trials)
+    # Counts and ids both come from the matched blocks: they are written once, so the condition match runs once.
+    blocks = staged(candidate_blocks(keys, cache, trials), "candidate-blocks")
     counts = blocks.groupBy("cond_key", "psex", "b").agg(F.count(F.lit(1)).alias("n"))
     pkeys = pats.select("cond_key", "psex", "d").distinct()
     enc = pkeys.select("cond_key", "psex", "d", F.explode(enclosing_blocks(F.col("d"))).alias("b"))
@@ -155,7 +157,10 @@ def candidates(valid: DataFrame, cache: DataFrame, trials: DataFrame, cap: int =
     # Only blocks of keys under the cap are opened, and each such block holds at most ``cap`` rows.
     small = totals.filter((F.col("total") > 0) & (F.col("total") <= cap)).select("cond_key", "psex", "d")
     need = enc_n.filter(F.col("n").isNotNull()).join(small, ["cond_key", "psex", "d"], "left_semi")
-    ids = need.join(blocks, ["cond_key", "psex", "b"]).groupBy("cond_key", "psex", "d").agg(
+    # Larger blocks are never opened.  Limiting all blocks to the cap keeps their rows from being shuffled.
+    in_block = Window.partitionBy("cond_key", "psex", "b").orderBy("nct_id")
+    opened = blocks.withColumn("place", F.row_number().over(in_block)).filter(F.col("place") <= cap).drop("place")
+    ids = need.join(opened, ["cond_key", "psex", "b"]).groupBy("cond_key", "psex", "d").agg(
         F.array_sort(F.collect_list("nct_id")).alias("ids")
     )
     per_key = totals.join(ids, ["cond_key", "psex", "d"], "left").select(
@@ -365,6 +370,54 @@ def parse_verdicts(responses: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     return good, bad_elems, bad_responses
 
 
+def parse_answers(answers: DataFrame) -> DataFrame:
+    """Recorded replies of the model on one patient and one trial each, typed, with ``problem`` null where usable.
+
+    A usable reply ended by itself and is a JSON object with an allowed ``overall`` and
+    three arrays of strings.  Of a reply with a problem only its ids and time are kept.
+    """
+    staged_rows = answers.select(
+        "answer_id", "patient_id", "nct_id", "answered_at", "stop_reason", "body",
+        F.expr("try_variant_get(try_parse_json(body), '$', 'map<string, variant>')").alias("m"),
+    )
+    overall = F.expr("try_variant_get(m['overall'], '$', 'string')")
+    overall_ok = F.expr(_is_string("m['overall']")) & F.coalesce(overall.isin(VERDICTS), F.lit(False))
+    problem = (
+        F.when(F.col("stop_reason") == "refusal", F.lit("refused"))
+        .when(F.col("stop_reason") == "max_tokens", F.lit("cut off"))
+        .when(F.col("m").isNull(), F.lit("no json object"))
+        .when(~overall_ok, F.lit("invalid overall"))
+    )
+    for c in CRITERIA:
+        problem = problem.when(~F.expr(_string_array(f"m['{c}']")), F.lit(f"invalid {c}"))
+    checked = staged_rows.withColumn("problem", problem)
+    usable = F.col("problem").isNull()
+    return checked.select(
+        "answer_id", "patient_id", "nct_id", "answered_at", "problem", F.when(usable, overall).alias("overall"),
+        *[F.when(usable, F.expr(f"try_variant_get(m['{c}'], '$', 'array<string>')")).alias(c) for c in CRITERIA], "body",
+    )
+
+
+def screened_pairs(cands: DataFrame) -> DataFrame:
+    """Distinct (patient_id, nct_id) of the listed candidates."""
+    return cands.select("patient_id", F.explode(F.array_distinct("nct_ids")).alias("nct_id"))
+
+
+def screening_results(pairs: DataFrame, answers: DataFrame) -> DataFrame:
+    """Every pair of patient and candidate trial with the state of its screening.
+
+    ``state`` is "judged" where a usable reply exists (the latest one counts), "failed" where all
+    replies have a problem (``problem`` names the latest one's), and "open" without any reply.
+    Pairs that aren't judged can be sent again.  ``answers`` comes from ``parse_answers``.
+    """
+    reply = F.struct("problem", "overall", *CRITERIA, "answered_at")
+    # A usable reply wins over any other, then the latest, then the greatest id.
+    order = F.struct(F.col("problem").isNull().alias("usable"), "answered_at", "answer_id")
+    best = answers.groupBy("patient_id", "nct_id").agg(F.max_by(reply, order).alias("reply"))
+    state = F.when(F.col("reply").isNull(), "open").when(F.col("reply.problem").isNull(), "judged").otherwise("failed")
+    return pairs.join(best, ["patient_id", "nct_id"], "left").select("patient_id", "nct_id", state.alias("state"), "reply.*")
+
+
 def merge_verdicts(responses: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Last verdict per (response, sent id), ranked Eligible, Uncertain, Ineligible, then nct_id."""
     sent = responses.select("response_id", "patient_id", F.explode(F.array_distinct("sent_nct_ids")).alias("nct_id"))

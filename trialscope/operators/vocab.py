@@ -15,10 +15,10 @@ per-keyword list is bounded (ten hits, ten headings), so ranking windows and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialscope.functions.text import ustrip
+from trialscope.functions.text import plain_words, ustrip
 from trialscope.operators import textmatch
 
 # Hits kept per keyword, and headings kept per keyword after merging.
@@ -32,24 +32,38 @@ def keywords(requests: DataFrame, column: str = "condition") -> DataFrame:
     return requests.select(k.alias("keyword")).filter(F.col("keyword") != "").distinct()
 
 
-def _first_hits(kw: DataFrame, labels: DataFrame, id_col: str, label_col: str, rank_col: str) -> DataFrame:
-    """(keyword, rank, id, label) for the first ``HIT_LIMIT`` labels containing each keyword.
+def _matching_labels(kw: DataFrame, values: DataFrame, match: str) -> DataFrame:
+    """(keyword, value): lower-cased labels ``value`` that contain, equal or start with each keyword, by ``match``."""
+    if match == "contains":
+        probes = kw.select(F.col("keyword").alias("pid"), F.col("keyword").alias("literal"))
+        return textmatch.substring_matches(probes, values).withColumnRenamed("pid", "keyword")
+    if match == "exact":
+        return values.select("value", F.col("value").alias("keyword")).join(kw, "keyword")
+    if match == "startswith":
+        # A label starts with a keyword when one of its beginnings equals it.
+        ends = F.explode(F.sequence(F.lit(1), F.length("value")))
+        starts = values.where("value != ''").select("value", ends.alias("end"))
+        return starts.select("value", F.expr("substring(value, 1, end)").alias("keyword")).join(kw, "keyword")
+    raise ValueError(f"unknown match {match!r}: expected contains, exact or startswith")
+
+
+def _first_hits(kw: DataFrame, labels: DataFrame, id_col: str, label_col: str, rank_col: str, match: str, limit: int) -> DataFrame:
+    """(keyword, rank, id, label) for the first ``limit`` labels matching each keyword.
 
     Order: lower-cased label, then id.  The distinct lower-cased labels are
     matched once; the (label -> ids) fan-out is an equi-join.
     """
     lab = labels.select(F.col(id_col), F.col(label_col), F.lower(F.col(label_col)).alias("value"))
-    probes = kw.select(F.col("keyword").alias("pid"), F.col("keyword").alias("literal"))
-    hits = textmatch.substring_matches(probes, lab.select("value").distinct())
-    rows = hits.join(lab, "value").select(F.col("pid").alias("keyword"), id_col, label_col, "value")
+    hits = _matching_labels(kw.select("keyword"), lab.select("value").distinct(), match)
+    rows = hits.join(lab, "value").select("keyword", id_col, label_col, "value")
     w = Window.partitionBy("keyword").orderBy(F.col("value"), F.col(id_col))
     ranked = rows.withColumn(rank_col, F.row_number().over(w))
-    return ranked.filter(F.col(rank_col) <= HIT_LIMIT).select("keyword", rank_col, id_col, label_col)
+    return ranked.filter(F.col(rank_col) <= limit).select("keyword", rank_col, id_col, label_col)
 
 
-def heading_hits(kw: DataFrame, descriptors: DataFrame) -> DataFrame:
-    """(keyword, hit_rank, descriptor_id, descriptor_label): first ten headings containing each keyword."""
-    return _first_hits(kw, descriptors, "descriptor_id", "descriptor_label", "hit_rank")
+def heading_hits(kw: DataFrame, descriptors: DataFrame, match: str = "contains", limit: int = HIT_LIMIT) -> DataFrame:
+    """(keyword, hit_rank, descriptor_id, descriptor_label): first headings matching each keyword."""
+    return _first_hits(kw, descriptors, "descriptor_id", "descriptor_label", "hit_rank", match, limit)
 
 
 def concept_owners(descriptors: DataFrame, concepts: DataFrame) -> DataFrame:
@@ -61,12 +75,14 @@ def concept_owners(descriptors: DataFrame, concepts: DataFrame) -> DataFrame:
     return preferred.unionByName(linked).distinct()
 
 
-def term_hits(kw: DataFrame, descriptors: DataFrame, concepts: DataFrame, terms: DataFrame) -> DataFrame:
-    """(keyword, term_rank, term_id, term_label, descriptor_id): first ten names and each owner.
+def term_hits(
+    kw: DataFrame, descriptors: DataFrame, concepts: DataFrame, terms: DataFrame, match: str = "contains", limit: int = HIT_LIMIT
+) -> DataFrame:
+    """(keyword, term_rank, term_id, term_label, descriptor_id): first matching names and each owner.
 
     A name without owners gives one row with a null descriptor_id.
     """
-    hits = _first_hits(kw, terms, "term_id", "term_label", "term_rank")
+    hits = _first_hits(kw, terms, "term_id", "term_label", "term_rank", match, limit)
     hits = hits.join(terms.select("term_id", "concept_id"), "term_id")
     owners = concept_owners(descriptors, concepts)
     return hits.join(owners, "concept_id", "left").select(
@@ -74,8 +90,8 @@ def term_hits(kw: DataFrame, descriptors: DataFrame, concepts: DataFrame, terms:
     )
 
 
-def lookup(heading: DataFrame, term: DataFrame) -> DataFrame:
-    """(keyword, position, descriptor_id): heading hits first, then name owners not yet listed; first ten."""
+def lookup(heading: DataFrame, term: DataFrame, limit: int = MAX_DESCRIPTORS) -> DataFrame:
+    """(keyword, position, descriptor_id): heading hits first, then name owners not yet listed; the first ``limit``."""
     h = heading.select(
         "keyword", "descriptor_id", F.struct(F.lit(0).alias("src"), F.col("hit_rank").alias("r")).alias("o")
     )
@@ -85,7 +101,7 @@ def lookup(heading: DataFrame, term: DataFrame) -> DataFrame:
     first = h.unionByName(t).groupBy("keyword", "descriptor_id").agg(F.min("o").alias("o"))
     w = Window.partitionBy("keyword").orderBy(F.col("o.src"), F.col("o.r"), F.col("descriptor_id"))
     ranked = first.withColumn("position", F.row_number().over(w))
-    return ranked.filter(F.col("position") <= MAX_DESCRIPTORS).select("keyword", "position", "descriptor_id")
+    return ranked.filter(F.col("position") <= limit).select("keyword", "position", "descriptor_id")
 
 
 def _concept_names(concepts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -216,6 +232,27 @@ def nested(kw: DataFrame, expanded: DataFrame) -> DataFrame:
     )
 
 
-def keyword_column(c: Column) -> Column:
-    """The cache key of a condition text: stripped and lower-cased."""
-    return F.lower(ustrip(c))
+def heading_names(descriptors: DataFrame, concepts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Distinct (name, descriptor_id, descriptor_label): every name of a heading, in plain form.
+
+    A heading is named by its own label, by the labels of its concepts and by those of their terms.
+    """
+    owners = concept_owners(descriptors, concepts)
+    labels = concepts.select("concept_id", F.col("concept_label").alias("label")).unionByName(terms.select("concept_id", F.col("term_label").alias("label")))
+    names = labels.join(owners, "concept_id").select("descriptor_id", "label")
+    names = names.unionByName(descriptors.select("descriptor_id", F.col("descriptor_label").alias("label")))
+    names = names.select("descriptor_id", plain_words(F.col("label")).alias("name")).where("name != ''").distinct()
+    return names.join(descriptors.select("descriptor_id", "descriptor_label"), "descriptor_id")
+
+
+def coded_conditions(trials: DataFrame, names: DataFrame) -> DataFrame:
+    """(condition, descriptor_id, descriptor_label, n_trials): the headings that each condition names as a whole.
+
+    Conditions are compared in plain form.  One that names no heading has a null heading.  Trials are
+    counted before the names are looked up, so a very common condition is a single row there.
+    """
+    plain = F.array_distinct(F.transform("conditions", plain_words))
+    used = trials.select("nct_id", F.explode(plain).alias("condition")).where("condition != ''").distinct()
+    counted = used.groupBy("condition").agg(F.count("nct_id").alias("n_trials"))
+    found = counted.join(names.withColumnRenamed("name", "condition"), "condition", "left")
+    return found.select("condition", "descriptor_id", "descriptor_label", "n_trials")

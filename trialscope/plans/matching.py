@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.operators import matching
-from trialscope.sources.tables import new_run_dir, read_table
+from trialscope.sources.tables import new_run_dir, read_table, staged
 
 # Price of screening, per million tokens, and the output-token ceiling of one request.
 INPUT_PRICE_PER_MTOK = 5.00
@@ -71,6 +71,22 @@ def verdict_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return spark.read.schema(good.schema).parquet(f"{out}/verdicts")
 
 
+def eligibility_screening(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The model's verdict on every patient and candidate trial, from its recorded replies.
+
+    Pairs without a usable reply are listed too, as "failed" or "open".  Replies with a problem,
+    and those on trials that are no candidates of the patient, are written aside with the reason.
+    """
+    out = (out_dir or new_run_dir(spark, "screening")).rstrip("/")
+    pairs = staged(matching.screened_pairs(patient_candidates(spark, tables_dir)), "screened-pairs")
+    answers = staged(matching.parse_answers(read_table(spark, tables_dir, "screening_answers")), "screening-replies")
+    stray = answers.join(pairs, ["patient_id", "nct_id"], "left_anti").withColumn("problem", F.lit("no candidate"))
+    bad = answers.join(pairs, ["patient_id", "nct_id"], "left_semi").where("problem is not null")
+    columns = ["answer_id", "patient_id", "nct_id", "answered_at", "problem", "body"]
+    stray.select(*columns).unionByName(bad.select(*columns)).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return matching.screening_results(pairs, answers)
+
+
 def match_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last verdict for each sent candidate, ranked Eligible, Uncertain, Ineligible."""
     responses = read_table(spark, tables_dir, "verdict_responses")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from trialscope.functions.text import criteria_split as split_criteria
 from trialscope.functions.text import age_days
-from trialscope.operators import ingest, maintenance, pages
+from trialscope.operators import history, ingest, maintenance, pages
 from trialscope.schema import TRIALS_SCHEMA
-from trialscope.sources.tables import ensure_checkpoint_dir, new_run_dir, read_current, read_table, write_version
+from trialscope.sources.tables import ensure_checkpoint_dir, new_run_dir, read_current, read_table, staged, write_version
 
 
 def _load_time(load_time: dt.datetime | None) -> dt.datetime:
@@ -91,6 +91,32 @@ def ingest_registry_batch(
     return spark.read.schema(TRIALS_SCHEMA).parquet(path)
 
 
+def ingest_page_files(
+    spark: SparkSession, pages_dir: str, out_dir: str | None = None, load_time: dt.datetime | None = None
+) -> DataFrame:
+    """Load all studies of the page files in ``pages_dir`` into a new version of the trials table; return it.
+
+    Every study of every file gives a row, repeated ones too; those without an id are
+    written aside with a reason.
+    """
+    out = out_dir or new_run_dir(spark, "trials-from-pages")
+    parsed = staged(ingest.parse_documents(ingest.read_study_pages(spark, pages_dir)).drop("doc"), "page-studies")
+    valid, bad = ingest.split_valid(parsed)
+    write_version(ingest.quarantine_rows(bad, keep=("page_file", "position")), f"{out}/_quarantine")
+    documents = valid.withColumn("doc", F.expr("parse_json(body)"))
+    path = write_version(ingest.flatten(documents, F.lit(_load_time(load_time)).cast("timestamp")), out)
+    return spark.read.schema(TRIALS_SCHEMA).parquet(path)
+
+
+def study_status_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each study's status over time, from the documents of all fetch runs."""
+    columns = ["run_id", "position", "fetched_at", "body"]
+    landed = read_table(spark, tables_dir, "registry_studies").select(*columns)
+    landed = landed.unionByName(read_table(spark, tables_dir, "registry_history").select(*columns))
+    valid, _ = ingest.split_valid(ingest.parse_documents(landed))
+    return history.status_periods(history.observed_status(valid))
+
+
 def dedupe_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trials snapshot reduced to one row per study."""
     return maintenance.dedupe_trials(read_table(spark, tables_dir, "trials"))

@@ -108,3 +108,26 @@ SELECT * REPLACE (
        ELSE []::VARCHAR[] END AS mesh_terms)
 FROM trials
 """
+
+
+STUDY_STATUS_PERIODS_SQL = """
+WITH landed AS (
+    SELECT run_id, position, fetched_at, body FROM registry_studies
+    UNION ALL SELECT run_id, position, fetched_at, body FROM registry_history
+), documents AS (
+    SELECT run_id, position, fetched_at, body,
+           json_extract(body, '$.protocolSection.identificationModule.nctId') AS id,
+           json_extract_string(body, '$.protocolSection.statusModule.overallStatus') AS overall_status
+    FROM landed WHERE json_valid(body)
+), last_told AS (
+    SELECT id ->> '$' AS nct_id, fetched_at, overall_status FROM documents
+    WHERE json_type(id) = 'VARCHAR' AND (id ->> '$') <> ''
+    QUALIFY row_number() OVER (PARTITION BY id ->> '$', fetched_at ORDER BY position DESC, run_id DESC, body DESC) = 1
+), starts AS (
+    SELECT * FROM last_told
+    WINDOW w AS (PARTITION BY nct_id ORDER BY fetched_at)
+    QUALIFY row_number() OVER w = 1 OR overall_status IS DISTINCT FROM lag(overall_status) OVER w
+)
+SELECT nct_id, overall_status, fetched_at AS valid_from, lead(fetched_at) OVER (PARTITION BY nct_id ORDER BY fetched_at) AS valid_to
+FROM starts
+"""

@@ -11,8 +11,9 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trialscope.operators import vocab
+from trialscope.operators import lookup, vocab
 from trialscope.sources.tables import new_run_dir, read_table
 
 CACHE_SCHEMA = "cache_key string, term string"
@@ -32,8 +33,12 @@ class Vocabulary:
     def term_hits(self, kw: DataFrame) -> DataFrame:
         return vocab.term_hits(kw, self.descriptors, self.concepts, self.terms)
 
-    def lookup(self, kw: DataFrame) -> DataFrame:
-        return vocab.lookup(self.heading_hits(kw), self.term_hits(kw))
+    def lookup(
+        self, kw: DataFrame, match: str = "contains", limit: int = vocab.HIT_LIMIT, max_descriptors: int = vocab.MAX_DESCRIPTORS
+    ) -> DataFrame:
+        headings = vocab.heading_hits(kw, self.descriptors, match, limit)
+        names = vocab.term_hits(kw, self.descriptors, self.concepts, self.terms, match, limit)
+        return vocab.lookup(headings, names, max_descriptors)
 
     def expand(self, kw: DataFrame) -> DataFrame:
         return vocab.expand(self.lookup(kw), self.descriptors, self.concepts, self.terms)
@@ -61,6 +66,35 @@ def vocab_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Vocabulary(spark, tables_dir).lookup(_keywords(spark, tables_dir))
 
 
+def vocab_file_lookup(
+    spark: SparkSession,
+    tables_dir: str,
+    keywords_path: str,
+    matches: tuple[str, ...] = ("exact", "startswith"),
+    limit: int = vocab.HIT_LIMIT,
+    max_descriptors: int = vocab.MAX_DESCRIPTORS,
+) -> DataFrame:
+    """(keyword, match, position, descriptor_id): headings for each line of a text file, for each way to match.
+
+    ``limit`` bounds the headings and names considered for a keyword, ``max_descriptors`` the
+    headings listed.  Keywords that differ in case only are looked up once.
+    """
+    typed = lookup.keyword_file(spark, keywords_path).distinct().select(F.lower("keyword").alias("key"), "keyword")
+    vocabulary, keys = Vocabulary(spark, tables_dir), typed.select(F.col("key").alias("keyword")).distinct()
+    found = None
+    for match in matches:
+        rows = vocabulary.lookup(keys, match, limit, max_descriptors).withColumnRenamed("keyword", "key").withColumn("match", F.lit(match))
+        found = rows if found is None else found.unionByName(rows)
+    return typed.join(found, "key").select("keyword", "match", "position", "descriptor_id")
+
+
+def condition_coding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every condition that trials state, with the headings it names and its number of trials."""
+    vocabulary = Vocabulary(spark, tables_dir)
+    names = vocab.heading_names(vocabulary.descriptors, vocabulary.concepts, vocabulary.terms)
+    return vocab.coded_conditions(read_table(spark, tables_dir, "trials"), names)
+
+
 def vocab_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Concepts and alternate names of every looked-up heading, preferred concept first."""
     return Vocabulary(spark, tables_dir).expand(_keywords(spark, tables_dir))

@@ -140,3 +140,26 @@ SELECT k.keyword,
                  FROM dd WHERE dd.keyword = k.keyword), []) AS descriptors
 FROM kw k
 """
+
+
+CONDITION_CODING_SQL = r"""
+WITH owners AS (
+    SELECT preferred_concept_id AS concept_id, descriptor_id FROM mesh_descriptors WHERE preferred_concept_id IS NOT NULL
+    UNION SELECT concept_id, descriptor_id FROM mesh_concepts
+), labels AS (
+    SELECT descriptor_id, descriptor_label AS label FROM mesh_descriptors
+    UNION SELECT o.descriptor_id, c.concept_label FROM owners o JOIN mesh_concepts c USING (concept_id)
+    UNION SELECT descriptor_id, term_label FROM owners JOIN mesh_terms USING (concept_id)
+), blanks AS (
+    SELECT '[\s\x0B\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+' AS run
+), names AS (
+    SELECT DISTINCT descriptor_id, lower(trim(regexp_replace(label, run, ' ', 'g'))) AS name FROM labels, blanks
+), stated AS (
+    SELECT nct_id, lower(trim(regexp_replace(c, run, ' ', 'g'))) AS condition
+    FROM (SELECT nct_id, unnest(conditions) AS c FROM trials), blanks
+), counted AS (
+    SELECT condition, count(DISTINCT nct_id) AS n_trials FROM stated WHERE condition <> '' GROUP BY condition
+)
+SELECT condition, n.descriptor_id, d.descriptor_label, n_trials
+FROM counted LEFT JOIN names n ON n.name = condition LEFT JOIN mesh_descriptors d ON d.descriptor_id = n.descriptor_id
+"""

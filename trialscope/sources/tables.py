@@ -42,6 +42,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh run folder and read back, for results that several later steps read."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
