@@ -13,7 +13,7 @@ from trialscope.operators import ingest, maintenance
 from trialscope.plans import search as S
 from trialscope.plans import search_sql as Q
 from trialscope.schema import LIST_COLUMNS, TRIALS_SCHEMA
-from trialscope.sources.tables import read_table
+from trialscope.sources.tables import read_table, staged
 
 CASES = [
     (S.search_request_validate, Q.SEARCH_REQUEST_VALIDATE_SQL),
@@ -95,7 +95,7 @@ def test_alerts_are_the_difference_of_two_full_searches(spark, any_dir):
     newest, _ = ingest.newest_trials(read_table(spark, any_dir, "registry_studies"))
 
     def found(landed):
-        return {tuple(r) for r in search.matched_rows(spec, maintenance.upsert_trials(trials, landed)).collect()}
+        return {tuple(r) for r in search.matched_rows(spec, staged(maintenance.upsert_trials(trials, landed), "merged")).collect()}
 
     before, after = found(newest.limit(0)), found(newest)
     want = {(*pair, "new") for pair in after - before} | {(*pair, "gone") for pair in before - after}

@@ -11,9 +11,6 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Ranking windows filtered to rank <= k keep at most k rows per group in
-    # each task before the shuffle; allow k up to deep result pages.
-    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
 }
 
 
