@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 from tests.conftest import spark_rows
@@ -9,7 +11,7 @@ from trialscope.operators import ingest, matching
 from trialscope.plans import vocabulary as V
 from trialscope.sources.tables import read_table
 from trialscope.streaming import registry, synonyms, verdicts
-from trialscope.schema import TRIALS_COLUMNS
+from trialscope.schema import REGISTRY_STUDIES_SCHEMA, TRIALS_COLUMNS
 
 
 def _land(df, folder, parts):
@@ -78,3 +80,22 @@ def test_streams_read_table_files(spark, sf_dir, tmp_path):
     assert spark_rows(got) == spark_rows(good)
     got = synonyms.synonyms_prewarm_stream(spark, sf_dir, str(tmp_path / "s"))
     assert spark_rows(got) == spark_rows(V.synonyms_prewarm(spark, sf_dir, str(tmp_path / "b")))
+
+
+def test_a_batch_rewrites_only_the_parts_it_touches(spark, tmp_path):
+    # Made-up documents: 40 studies, then a newer version of one and an equally old one of another.
+    def land(studies):
+        rows = [
+            (1, None, None, at, dt.datetime(2024, 1, day), 0, json.dumps({"protocolSection": {"identificationModule": {"nctId": nct, "briefTitle": title}}}))
+            for at, nct, day, title in studies
+        ]
+        _land(spark.createDataFrame(rows, REGISTRY_STUDIES_SCHEMA), str(tmp_path / "in"), 1)
+        return registry.ingest_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), parts=64)
+
+    land([(i, f"N{i}", 1, "old") for i in range(40)])
+    table = land([(0, "N7", 2, "new"), (0, "N8", 1, "new")])
+    titles = {r.nct_id: r.brief_title for r in table.collect()}
+    assert len(titles) == table.count() == 40
+    assert [titles["N7"], titles["N8"], titles["N9"]] == ["new", "old", "old"]
+    first, second = sorted((tmp_path / "out" / "state").glob("batch=*"))
+    assert len(list(first.glob("part=*"))) > 20 and 1 <= len(list(second.glob("part=*"))) <= 2

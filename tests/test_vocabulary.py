@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck
+from trialscope.operators.search import condition_text
 from trialscope.plans import vocabulary as V
 from trialscope.plans import vocabulary_sql as Q
+from trialscope.plans.search import synonyms_for_conditions
 
 CASES = [
     (V.vocab_heading_hits, Q.VOCAB_HEADING_HITS_SQL),
@@ -15,7 +17,6 @@ CASES = [
     (V.vocab_expand, Q.VOCAB_EXPAND_SQL),
     (V.condition_coding, Q.CONDITION_CODING_SQL),
     (V.synonyms_flat, Q.SYNONYMS_FLAT_SQL),
-    (V.synonyms_prewarm, Q.SYNONYMS_PREWARM_SQL),
     (V.vocab_flat_rows, Q.VOCAB_FLAT_ROWS_SQL),
     (V.vocab_nested, Q.VOCAB_NESTED_SQL),
 ]
@@ -26,6 +27,10 @@ def test_matches_oracle(spark, any_dir, job, sql):
     assert_same_rows(job(spark, any_dir), duck(any_dir), sql)
 
 
+def test_prewarm_appends_the_missing_keywords(spark, any_dir, tmp_path):
+    assert_same_rows(V.synonyms_prewarm(spark, any_dir, str(tmp_path / "cache")), duck(any_dir), Q.SYNONYMS_PREWARM_SQL)
+
+
 def test_prewarm_twice_appends_nothing(spark, sf_dir, tmp_path):
     cache_dir = str(tmp_path / "cache")
     first = V.synonyms_prewarm(spark, sf_dir, cache_dir)
@@ -67,3 +72,25 @@ def test_conditions_are_coded_by_whole_names(spark):
     names = spark.createDataFrame([("heart attack", "D1", "Infarction"), ("heart attack", "D2", "Attack, Heart")], "name string, descriptor_id string, descriptor_label string")
     got = {tuple(r) for r in V.vocab.coded_conditions(trials, names).collect()}
     assert got == {("heart attack", "D1", "Infarction", 2), ("heart attack", "D2", "Attack, Heart", 2), ("attack", None, None, 1)}
+
+
+def test_searches_use_the_appended_synonyms(spark, sf_dir, tmp_path):
+    cache_dir = str(tmp_path / "cache")
+    before = {tuple(r) for r in synonyms_for_conditions(spark, sf_dir, cache_dir).collect()}
+    added = {r.cache_key for r in V.synonyms_prewarm(spark, sf_dir, cache_dir).collect()}
+    after = {tuple(r) for r in synonyms_for_conditions(spark, sf_dir, cache_dir).collect()}
+    typed = {r.request_id: r.key for r in condition_text(spark.read.parquet(f"{sf_dir}/search_requests.parquet")).collect()}
+    assert {typed[i] for i, _ in after - before} <= added
+    assert {typed[i] for i, _ in after ^ before}
+
+
+def test_runs_without_a_folder_share_one(spark, tmp_path):
+    tables = {"search_requests": "request_id long, condition string", "synonym_cache": "cache_key string, term string"}
+    tables |= {"mesh_descriptors": "descriptor_id string, descriptor_label string, preferred_concept_id string"}
+    tables |= {"mesh_concepts": "concept_id string, descriptor_id string, concept_label string, preferred_term_id string"}
+    tables |= {"mesh_terms": "term_id string, concept_id string, term_label string"}
+    rows = {"search_requests": [(1, " Gout ")]}
+    for name, schema in tables.items():
+        spark.createDataFrame(rows.get(name, []), schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    counts = [V.synonyms_prewarm(spark, str(tmp_path)).count() for _ in range(2)]
+    assert counts == [1, 0]

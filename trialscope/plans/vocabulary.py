@@ -6,6 +6,7 @@ vocabulary is ``mesh_descriptors``, ``mesh_concepts`` and ``mesh_terms``.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.operators import lookup, vocab
-from trialscope.sources.tables import new_run_dir, read_table
+from trialscope.sources.tables import new_run_dir, read_table, scratch_root
 
 CACHE_SCHEMA = "cache_key string, term string"
 
@@ -134,13 +135,19 @@ def read_cache(spark: SparkSession, tables_dir: str, cache_dir: str | None) -> D
     return base.unionByName(added)
 
 
+def cache_place(spark: SparkSession, tables_dir: str) -> str:
+    """Folder that keeps the rows appended to the synonym cache of ``tables_dir``, the same in every run."""
+    return f"{scratch_root(spark)}/synonym-cache/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def synonyms_prewarm(spark: SparkSession, tables_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Append expansions of searched conditions not yet cached; return the appended rows.
 
     Existing cache rows are never rewritten; a second run with the same
-    input finds every keyword cached and appends nothing.
+    input finds every keyword cached and appends nothing.  Searches given the same
+    ``cache_dir`` use the appended rows.
     """
-    cache_dir = cache_dir or new_run_dir(spark, "synonym-cache")
+    cache_dir = cache_dir or cache_place(spark, tables_dir)
     existing = read_cache(spark, tables_dir, cache_dir)
     label = f"run={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     return append_cache_rows(spark, _keywords(spark, tables_dir), existing, Vocabulary(spark, tables_dir), cache_dir, label)

@@ -96,6 +96,18 @@ def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return sorted(out)
 
 
+def newest_parts(spark: SparkSession, root: str, below: int | None = None) -> dict[int, str]:
+    """Folder of the newest version of each ``part=<n>`` that micro-batches wrote under ``root`` (only ids < ``below`` when given)."""
+    committed = {b for b, _ in committed_batches(spark, root) if below is None or b < below}
+    p, fs = _fs(spark, f"{root.rstrip('/')}/batch=*/part=*")
+    found = {}
+    for path in sorted(str(s.getPath().toString()) for s in fs.globStatus(p) or []):
+        batch, part = (int(name.rsplit("=", 1)[1]) for name in path.split("/")[-2:])
+        if batch in committed:
+            found[part] = path
+    return found
+
+
 def read_batches(spark: SparkSession, root: str, schema, below: int | None = None) -> DataFrame:
     """Union of the committed micro-batch outputs under ``root`` (only ids < ``below`` when given)."""
     folders = [f for b, f in committed_batches(spark, root) if below is None or b < below]

@@ -4,27 +4,31 @@ Each micro-batch of landed documents is validated (bad ones quarantined
 with a reason), reduced to the newest version per study, flattened and
 merged into the table by nct_id: a stored row is replaced only by a
 document that ranks higher by (fetched_at, position, body), so an older
-version landing late never overwrites a newer one.  Batch N writes the
-complete merged table as its own folder, derived from the table of the
-last batch before it; a replayed batch rewrites the same folder with the
-same rows.  The merge re-aggregates the whole table every batch, which
-suits registries of millions of studies with triggers of many files; a
-table format with in-place MERGE would rewrite only the touched files.
+version landing late never overwrites a newer one.
+
+The table is split into parts by a hash of nct_id.  A batch reads and rewrites only
+the parts that its documents fall into, in a folder of its own; the table is made of
+the newest version of each part.  A replayed batch starts from the parts of the
+batches before it and rewrites the same folder with the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialscope.operators import ingest
 from trialscope.schema import REGISTRY_STUDIES_SCHEMA, TRIALS_COLUMNS, TRIALS_SCHEMA
-from trialscope.sources.tables import batch_path, committed_batches, new_run_dir, stream_path
+from trialscope.sources.tables import batch_path, new_run_dir, newest_parts, stream_path
 from trialscope.streaming.runner import drain
 
 # Rank of a stored row beside its columns: fetched_at (kept as retrieved_at), position, body (kept as trial).
 POSITION = "_position"
+#: Parts of the table; more of them make each smaller, and each batch write more files.
+PARTS = 32
 STATE_SCHEMA = T.StructType([*TRIALS_SCHEMA.fields, T.StructField(POSITION, T.IntegerType())])
 
 
@@ -37,17 +41,22 @@ def merge_newest(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     return both.groupBy("nct_id").agg(best).select("nct_id", "best.*").select(*both.columns)
 
 
-def _state_before(spark: SparkSession, state_root: str, batch_id: int) -> DataFrame:
-    earlier = [f for b, f in committed_batches(spark, state_root) if b < batch_id]
-    if not earlier:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(earlier[-1])
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("nct_id"), F.lit(parts))
+
+
+def _read_parts(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+    paths = sorted(folders)
+    return spark.read.schema(STATE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], STATE_SCHEMA)
 
 
 def ingest_stream(
-    spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None, parts: int = PARTS
 ) -> DataFrame:
-    """Drain ``source_dir`` into the trials table under ``out_dir``; return the final table."""
+    """Drain ``source_dir`` into the trials table under ``out_dir``; return the final table.
+
+    ``parts`` must stay the same for one ``out_dir``.
+    """
     state_root = f"{out_dir.rstrip('/')}/state"
     quarantine_root = f"{out_dir.rstrip('/')}/quarantine"
 
@@ -58,15 +67,14 @@ def ingest_stream(
         newest = ingest.newest_per_study(valid.select("nct_id", "fetched_at", "position", "body"))
         rows = ingest.flatten(ingest.parse_documents(newest), F.col("fetched_at"), keep=("position",))
         rows = rows.withColumnRenamed("position", POSITION)
-        merged = merge_newest(_state_before(spark, state_root, batch_id), rows)
-        merged.write.mode("overwrite").parquet(batch_path(state_root, batch_id))
+        touched = {r.part for r in valid.select(_part(parts).alias("part")).distinct().collect()}
+        stored = {part: path for part, path in newest_parts(spark, state_root, below=batch_id).items() if part in touched}
+        merged = merge_newest(_read_parts(spark, stored.values()), rows).withColumn("part", _part(parts))
+        merged.repartition("part").write.mode("overwrite").partitionBy("part").parquet(batch_path(state_root, batch_id))
         parsed.unpersist()
 
     drain(spark, source_dir, REGISTRY_STUDIES_SCHEMA, on_batch, f"{out_dir.rstrip('/')}/_checkpoint", max_files_per_trigger)
-    done = committed_batches(spark, state_root)
-    if not done:
-        return spark.createDataFrame([], TRIALS_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(done[-1][1]).select(*TRIALS_COLUMNS)
+    return _read_parts(spark, newest_parts(spark, state_root).values()).select(*TRIALS_COLUMNS)
 
 
 def ingest_registry_stream(
