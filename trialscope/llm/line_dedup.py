@@ -18,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialscope.llm.storage import small, written
+
 WINDOW = 3
 
 
@@ -59,6 +61,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     place = F.struct("id", "text_key", "at")
     firsts = windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    # Written out, the windows that repeat are a plain table: Spark can send it to all tasks or split one that is everywhere.
+    firsts = small(written(firsts.select("a", "b", "first"), "repeated-windows"))
     later = windows.join(firsts, ["a", "b"]).where(place != F.col("first")).select("id", "text_key", "at").distinct()
     order = Window.partitionBy("id", "text_key").orderBy("at")
     joined = later.withColumn("new", F.coalesce((F.col("at") > F.lag("at").over(order) + window).cast("int"), F.lit(1)))

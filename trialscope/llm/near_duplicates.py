@@ -285,17 +285,30 @@ def near_duplicates(
     classes = connected_components(links)
     placed = sketches.select("id", "text_key", "node").join(classes, "node", "left")
     placed = placed.select("id", "text_key", F.coalesce("component", "node").alias("class_key"))
-    named = placed.groupBy("class_key").agg(F.min("id").alias("class_id"))
-    return placed.join(named, "class_key").select("id", "text_key", "class_id", "class_key")
+    # Most documents are alone in their class.  Only the others look up their class' name.
+    named = placed.groupBy("class_key").agg(F.min("id").alias("class_id"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
+    named = small(written(named, "classes"))
+    return placed.join(named, "class_key", "left").select("id", "text_key", F.coalesce("class_id", "id").alias("class_id"), "class_key")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each class: the one with the smallest id; of several such rows, one."""
-    classes = near_duplicates(docs, id_col, text_col, **options)
-    first = classes.where(F.col("id").eqNullSafe(F.col("class_id"))).groupBy("class_key").agg(F.min("id").alias("id"), F.min("text_key").alias("text_key"))
+    """``docs`` with one document of each class: the one with the smallest id; of several such rows, one.
+
+    What goes is decided on ids and hashes.  Texts stay where they are, unless more than
+    ``storage.BROADCAST_ROWS`` documents go; then each is moved once.
+    """
+    classes = written(near_duplicates(docs, id_col, text_col, **options), "placed")
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")
+    shared = classes.groupBy("class_key").agg(F.min(place).alias("first"), F.count("*").alias("rows")).where("rows > 1").select("class_key", "first")
+    members = classes.join(small(written(shared, "shared-classes")), "class_key").withColumn("stays", place == F.col("first"))
+    copies = members.groupBy("id", "text_key", "stays").agg(F.count("*").alias("rows")).where("not stays or rows > 1")
+    known = small(written(copies.select("id", "text_key", "stays"), "copies"))
+
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
     row_id, key = F.col("row").getField(id_col), F.xxhash64(F.col("row").getField(text_col))
-    kept = rows.select("row", row_id.alias("row_id"), key.alias("row_key")).join(
-        first, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_key") == F.col("text_key")), "left_semi"
+    met = rows.select("row", row_id.alias("row_id"), key.alias("row_key")).join(
+        known, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_key") == F.col("text_key")), "left"
     )
-    return kept.dropDuplicates(["row_id", "row_key"]).select("row.*")
+    # Repeated rows that stay are few: only they meet to leave one of each.
+    repeated = met.where("stays").dropDuplicates(["row_id", "row_key"])
+    return met.where("stays is null").unionByName(repeated).select("row.*")
