@@ -62,3 +62,9 @@ def test_empty_table(spark):
     path = new_run_dir(spark, "warc-test")
     warc.write_warc(spark.createDataFrame([], PAGES), path)
     assert warc.read_warc(spark, path).collect() == []
+
+
+def test_negative_page_ids(spark, tmp_path):
+    spark.createDataFrame([(-3, "u", "x" * 1000), (-7, "u", "x" * 1000)], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    got = {r.page_id: (r.record_type, r.refers_to) for r in jobs.archived_pages(spark, str(tmp_path)).collect()}
+    assert got == {-3: ("response", None), -7: ("revisit", -3)}

@@ -108,7 +108,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = warc.read_warc(spark, path, payloads=False).where("problem is null")
 
     def page(name: str):
-        return F.regexp_extract(name, r"page:(\d+)", 1).try_cast("long")
+        return F.regexp_extract(name, r"page:(-?\d+)", 1).try_cast("long")
 
     return records.select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")

@@ -26,7 +26,7 @@ _LEAD3 = (_byte >= 0xE4) & (_byte <= 0xEF)
 _DIGIT_LETTER = ta.ALNUM & (_byte < 0x80)
 _STOP = np.isin(_byte, list(b".,;:!?"))
 #: Pieces remembered by a worker before it starts anew; about 150 bytes each.
-REMEMBERED = 700_000
+REMEMBERED = 300_000
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
