@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck
+from trialscope.operators import sponsors
 from trialscope.plans import analytics as A
 from trialscope.plans import analytics_sql as Q
 
@@ -24,6 +25,9 @@ CASES = [
     (A.title_length, Q.TITLE_LENGTH_SQL),
     (A.buzzwords, Q.BUZZWORDS_SQL),
     (A.mesh_ancestors, Q.MESH_ANCESTORS_SQL),
+    (A.sponsor_name_variants, Q.SPONSOR_NAME_VARIANTS_SQL),
+    (A.results_overdue, Q.RESULTS_OVERDUE_SQL),
+    (A.site_competition, Q.SITE_COMPETITION_SQL),
 ]
 
 
@@ -40,3 +44,17 @@ def test_funnel_never_rises(spark, sf_dir):
 def test_na_only_parts_sum(spark, any_dir):
     r = A.na_only_programs(spark, any_dir).collect()[0]
     assert r.na_only_programs + r.programs_with_a_real_phase == r.total_programs
+
+
+def test_spellings_of_a_sponsor(spark):
+    names = ["Acme, Inc.", "ACME Inc", "ACME Inc", "acme\u00a0inc ", "Acme+ Inc", "Other", None]
+    trials = spark.createDataFrame([(n,) for n in names], "lead_sponsor string")
+    got = {tuple(r) for r in sponsors.name_variants(trials).collect()}
+    assert got == {("acmeinc", n, c, 4, "ACME Inc") for n, c in {"Acme, Inc.": 1, "ACME Inc": 2, "acme\u00a0inc ": 1}.items()}
+
+
+def test_overdue_trials_are_listed(spark, sf_dir, tmp_path):
+    scores = A.results_overdue(spark, sf_dir, out_dir=str(tmp_path / "out")).collect()
+    listed = spark.read.parquet(str(tmp_path / "out" / "trials"))
+    assert listed.columns == ["nct_id", "lead_sponsor", "due_date"]
+    assert listed.count() == sum(r.n_overdue for r in scores) > 0

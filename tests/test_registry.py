@@ -24,6 +24,7 @@ CASES = [
     (R.page_chain_order, RQ.PAGE_CHAIN_ORDER_SQL),
     (R.dedupe_trials, RQ.DEDUPE_TRIALS_SQL),
     (R.study_status_periods, RQ.STUDY_STATUS_PERIODS_SQL),
+    (R.registry_drift_over_time, RQ.REGISTRY_DRIFT_OVER_TIME_SQL),
     (R.backfill_mesh_terms, RQ.BACKFILL_MESH_TERMS_SQL),
     (S.location_summary, SQ.LOCATION_SUMMARY_SQL),
     (S.labelize, SQ.LABELIZE_SQL),

@@ -6,10 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialscope.operators import explore, programs
-from trialscope.sources.tables import read_table
+from trialscope.operators import explore, maintenance, programs, sites, sponsors, vocab
+from trialscope.plans.vocabulary import Vocabulary
+from trialscope.sources.tables import new_run_dir, read_table, staged
 
-# The as-of date of the stale-recruiting check when none is given.
+# The as-of date of stale recruiting and overdue results when none is given.
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 
 
@@ -105,3 +106,23 @@ def phase_transition_time(spark, tables_dir):
 
 def phase_transition_time_approx(spark, tables_dir):
     return programs.phase_transition_time_approx(programs.drug_programs(_trials(spark, tables_dir)))
+
+
+def sponsor_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lead sponsors spelled in several ways, with each spelling's rows and the preferred one."""
+    return sponsors.name_variants(_trials(spark, tables_dir))
+
+
+def results_overdue(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Share of each lead sponsor's due results that are overdue; the overdue trials are written aside with their due date."""
+    out = out_dir or new_run_dir(spark, "results-overdue")
+    due = staged(sponsors.due_trials(maintenance.dedupe_trials(_trials(spark, tables_dir)), as_of), "due-results")
+    due.where("overdue").drop("overdue").write.mode("errorifexists").parquet(f"{out.rstrip('/')}/trials")
+    return sponsors.overdue_by_sponsor(due)
+
+
+def site_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trials, sites and sponsors that recruit now for each condition in each city."""
+    vocabulary = Vocabulary(spark, tables_dir)
+    names = vocab.heading_names(vocabulary.descriptors, vocabulary.concepts, vocabulary.terms)
+    return sites.recruiting_by_place(maintenance.dedupe_trials(_trials(spark, tables_dir)), names)

@@ -108,13 +108,23 @@ def ingest_page_files(
     return spark.read.schema(TRIALS_SCHEMA).parquet(path)
 
 
-def study_status_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each study's status over time, from the documents of all fetch runs."""
+def _fetched_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid documents of all fetch runs, earlier ones included."""
     columns = ["run_id", "position", "fetched_at", "body"]
     landed = read_table(spark, tables_dir, "registry_studies").select(*columns)
     landed = landed.unionByName(read_table(spark, tables_dir, "registry_history").select(*columns))
     valid, _ = ingest.split_valid(ingest.parse_documents(landed))
-    return history.status_periods(history.observed_status(valid))
+    return valid
+
+
+def study_status_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each study's status over time, from the documents of all fetch runs."""
+    return history.status_periods(history.observed_status(_fetched_documents(spark, tables_dir)))
+
+
+def registry_drift_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each study's status and phases changed from one fetch run to the next."""
+    return history.changes_over_runs(_fetched_documents(spark, tables_dir))
 
 
 def dedupe_trials(spark: SparkSession, tables_dir: str) -> DataFrame:

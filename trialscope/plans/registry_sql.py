@@ -131,3 +131,25 @@ WITH landed AS (
 SELECT nct_id, overall_status, fetched_at AS valid_from, lead(fetched_at) OVER (PARTITION BY nct_id ORDER BY fetched_at) AS valid_to
 FROM starts
 """
+
+REGISTRY_DRIFT_OVER_TIME_SQL = """
+WITH landed AS (
+    SELECT run_id, position, fetched_at, body FROM registry_studies
+    UNION ALL SELECT run_id, position, fetched_at, body FROM registry_history
+), documents AS (
+    SELECT *, json_extract(body, '$.protocolSection.identificationModule.nctId') AS id,
+           json_extract_string(body, '$.protocolSection.statusModule.overallStatus') AS status,
+           coalesce(json_extract_string(body, '$.protocolSection.designModule.phases[*]'), []) AS phases
+    FROM landed WHERE json_valid(body)
+), versions AS (
+    SELECT id ->> '$' AS nct_id, run_id, fetched_at, status, phases FROM documents WHERE json_type(id) = 'VARCHAR' AND (id ->> '$') <> ''
+    QUALIFY row_number() OVER (PARTITION BY id ->> '$', run_id ORDER BY fetched_at DESC, position DESC, body DESC) = 1
+), steps AS (
+    SELECT *, row_number() OVER w > 1 AS later, lag(status) OVER w AS old_status, lag(phases) OVER w AS old_phases
+    FROM versions WINDOW w AS (PARTITION BY nct_id ORDER BY fetched_at, run_id)
+)
+SELECT nct_id, count(*) AS runs, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       count(*) FILTER (later AND status IS DISTINCT FROM old_status) AS status_changes,
+       count(*) FILTER (later AND phases IS DISTINCT FROM old_phases) AS phase_changes
+FROM steps GROUP BY nct_id
+"""
