@@ -106,3 +106,11 @@ def test_every_reply_is_used_or_written_aside(spark, any_dir, tmp_path):
     assert {tuple(r) for r in usable.select("patient_id", "nct_id").collect()} == {tuple(r) for r in judged.collect()}
     listed = M.patient_candidates(spark, any_dir).selectExpr("patient_id", "explode(array_distinct(nct_ids)) nct_id")
     assert sorted(map(tuple, listed.collect())) == sorted((r.patient_id, r.nct_id) for r in results.collect())
+
+
+def test_cost_of_a_request(spark):
+    prompts = spark.createDataFrame([(1, "two words"), (2, "")], "patient_id long, prompt_body string")
+    cost = {r.patient_id: r for r in matching.request_cost(prompts, 5.0, 25.0, 1000, instructions="One, two 1234").collect()}
+    assert [cost[i].input_tokens for i in (1, 2)] == [5 + 3, 5]
+    assert cost[1].input_cost == pytest.approx(8 * 5 / 1e6)
+    assert cost[1].max_total_cost == pytest.approx(8 * 5 / 1e6 + 0.025)

@@ -266,6 +266,15 @@ def prompt_bodies(valid: DataFrame, cands: DataFrame, trials: DataFrame, cap: in
     )
 
 
+# Sent with every screening prompt, before the patient and the trials.
+SCREENING_INSTRUCTIONS = """\
+You compare one patient with clinical trials. For each trial, go through its inclusion and exclusion criteria \
+and sort them by what the patient information says: criteria the patient meets, criteria the patient fails, and \
+criteria that can't be decided from it. Call the patient Ineligible for a trial if any criterion fails, Uncertain \
+if none fails but some can't be decided, and Eligible otherwise. Never assume what isn't stated. Answer with a JSON \
+object only: {"results": [{"nct_id": "", "overall": "", "ineligible_criteria": [], "uncertain_criteria": [], \
+"eligible_criteria": []}]}, with one entry for each trial."""
+
 # Token estimate: pieces a byte-pair tokenizer splits text into at least
 # (letter runs, digit runs of up to three, single other symbols), and no
 # fewer than one token per four UTF-8 bytes.
@@ -283,13 +292,13 @@ def request_cost(
     input_price_per_mtok: float,
     output_price_per_mtok: float,
     max_output_tokens: int,
-    overhead_tokens: int = 0,
+    instructions: str = SCREENING_INSTRUCTIONS,
 ) -> DataFrame:
     """(patient_id, input_tokens, input_cost, max_output_cost, max_total_cost) per prompt.
 
-    ``overhead_tokens`` accounts for the fixed instruction text sent with every prompt.
+    ``instructions`` is the fixed text sent with every prompt.
     """
-    tokens = estimated_tokens(F.col("prompt_body")) + F.lit(overhead_tokens)
+    tokens = estimated_tokens(F.col("prompt_body")) + estimated_tokens(F.lit(instructions))
     staged = prompts.select("patient_id", tokens.alias("input_tokens"))
     input_cost = F.col("input_tokens") * F.lit(input_price_per_mtok) / F.lit(1_000_000)
     max_out = F.lit(max_output_tokens * output_price_per_mtok / 1_000_000)

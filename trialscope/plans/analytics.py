@@ -100,6 +100,11 @@ def program_phase_pivot(spark, tables_dir):
     return programs.program_phase_pivot(programs.drug_programs(_trials(spark, tables_dir)))
 
 
+def phase_successors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The later-phase trial that continues each drug trial's programme."""
+    return programs.phase_successors(programs.drug_programs(_trials(spark, tables_dir)))
+
+
 def phase_transition_time(spark, tables_dir):
     return programs.phase_transition_time(programs.drug_programs(_trials(spark, tables_dir)))
 
