@@ -94,9 +94,8 @@ def test_export_round_trip(spark, any_dir, tmp_path):
     assert lines.count() == trials.count()
     assert all("\n" not in r.line for r in lines.collect())
     back = spark.read.schema(TRIALS_SCHEMA).json(str(tmp_path / "x"))
-    trial_as_text = F.to_json(F.from_json("trial", "variant")) if False else F.col("trial")
     canon = F.udf(lambda s: json.dumps(json.loads(s), sort_keys=True) if s is not None else None)
-    want = trials.withColumn("trial", canon(trial_as_text))
+    want = trials.withColumn("trial", canon(F.col("trial")))
     got = back.withColumn("trial", canon(F.col("trial")))
     assert spark_rows(got) == spark_rows(want)
 
