@@ -43,6 +43,20 @@ def test_estimates_stay_within_their_bounds():
     rng = np.random.default_rng(1)
     vectors, query = rng.normal(size=(4000, 64)), rng.normal(size=64)
     bits, scale, error = nn.encode(vectors)
+    (estimate,) = nn.estimates((query @ nn.rotation(64))[None], bits, scale)
     signs = np.unpackbits(bits, axis=1).astype(float) * 2 - 1
-    miss = np.abs(signs @ (query @ nn.rotation(64)) * scale - vectors @ query)
+    assert np.abs(estimate - signs @ (query @ nn.rotation(64)) * scale).max() < 0.1 * np.linalg.norm(query) * scale.max() * 8
+    miss = np.abs(estimate - vectors @ query)
     assert (miss <= nn.CONFIDENCE * np.linalg.norm(query) * error).mean() > 0.99
+
+
+def test_copies_of_one_vector_tie_by_id(spark):
+    """Half of the table is one vector, and the vectors don't fill whole 64-bit words."""
+    rng = np.random.default_rng(2)
+    same = rng.normal(size=70).tolist()
+    rows = [(i, same if i % 2 else rng.normal(size=70).tolist()) for i in range(1, 1001)]
+    got = {}
+    for r in nn.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0).orderBy("rank").collect():
+        got.setdefault(r.query_id, []).append((r.id, r.score))
+    for query, best in exact(rows, 20).items():
+        assert [i for i, _ in got[query]] == [i for i, _ in best]

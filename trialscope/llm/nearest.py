@@ -5,13 +5,15 @@ dimension, with two numbers that correct the estimate.  An inner product is then
 estimated from the bits, with a bound on its error.  Original vectors are read
 only where the bound leaves a chance to be among the nearest.
 
-Queries meet all vectors block by block.  Each pair of a query block and a vector
+An estimate counts the bits that a vector's signs and a query's rounded entries have
+in common.  Queries meet all vectors block by block.  Each pair of a query block and a vector
 block is a task of its own that keeps its best, and the best of all blocks are
 merged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +27,10 @@ VECTORS_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 1024
 #: Standard deviations of the estimate's error that the bound allows for.
 CONFIDENCE = 3.0
+#: Bits for each entry of a query.
+QUERY_BITS = 4
+#: Queries that share one product with the originals.
+BATCH = 64
 
 
 @lru_cache(maxsize=4)
@@ -45,22 +51,63 @@ def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.packbits(signs, axis=1), norm / aligned / np.sqrt(vectors.shape[1]), norm * spread / aligned
 
 
+def _as_words(packed: np.ndarray) -> np.ndarray:
+    """Packed bits as 64-bit numbers: a row for each 64 dimensions, a column for each vector."""
+    out = np.zeros((len(packed), -(-packed.shape[1] // 8) * 8), np.uint8)
+    out[:, : packed.shape[1]] = packed
+    return np.ascontiguousarray(out.view(np.uint64).T)
+
+
+def estimates(turned: np.ndarray, bits: np.ndarray, scale: np.ndarray) -> Iterator[np.ndarray]:
+    """Each rotated query's inner products with all coded vectors, from common bits alone.
+
+    A query's entries are rounded to whole numbers of ``QUERY_BITS`` bits.  Their sum
+    over a vector's positive signs is then counted bit by bit.
+    """
+    signs = _as_words(bits)
+    positive = np.bitwise_count(signs).sum(axis=0, dtype=np.float32)
+    low = turned.min(axis=1)
+    step = np.maximum((turned.max(axis=1) - low) / (2**QUERY_BITS - 1), np.finfo(np.float32).tiny)
+    levels = np.rint((turned - low[:, None]) / step[:, None]).astype(np.uint8)
+    planes = [_as_words(np.packbits((levels >> bit) & 1, axis=1)) for bit in range(QUERY_BITS)]
+    everything = low * turned.shape[1] + step * levels.sum(axis=1)
+    for i in range(len(turned)):
+        common = np.zeros(signs.shape[1], np.uint32)
+        for bit, plane in enumerate(planes):
+            for held, asked in zip(signs, plane[:, i], strict=True):
+                common += np.left_shift(np.bitwise_count(held & asked), bit, dtype=np.uint32)
+        yield (2 * (low[i] * positive + step[i] * common) - everything[i]) * scale
+
+
 def _search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, codes: tuple, k: int):
-    """Best ``k`` of a block for each query: (query index, vector index, score)."""
-    bits, scale, error = codes
-    signs = np.unpackbits(bits, axis=1, count=vectors.shape[1]).astype(np.float32) * 2 - 1
+    """Best ``k`` of a block for each query: (query index, vector index, score).
+
+    The vectors that look best give a score that the others have to reach.  Those whose bound
+    does are multiplied with a batch of queries at once.
+    """
+    bits, scale, error = codes[0], codes[1].astype(np.float32), codes[2].astype(np.float32)
     turned = queries.astype(np.float32) @ rotation(vectors.shape[1])
-    length = np.linalg.norm(queries, axis=1)
-    for i in range(len(queries)):
-        estimate = (signs @ turned[i]) * scale
-        slack = CONFIDENCE * length[i] * error
-        others = ids != query_ids[i]
-        low = np.where(others, estimate - slack, -np.inf)
-        least = np.partition(low, -k)[-k] if len(low) > k else -np.inf
-        near = np.flatnonzero(others & (estimate + slack >= least))
-        score = (vectors[near] * queries[i]).sum(axis=1)
-        best = np.lexsort((ids[near], -score))[:k]
-        yield np.full(len(best), i), near[best], score[best]
+    length, longest = np.linalg.norm(queries, axis=1), np.linalg.norm(vectors, axis=1).max()
+    for start in range(0, len(queries), BATCH):
+        batch = queries[start : start + BATCH]
+        near = np.zeros((len(batch), len(ids)), bool)
+        for i, estimate in enumerate(estimates(turned[start : start + BATCH], bits, scale)):
+            others = ids != query_ids[start + i]
+            least = -np.inf
+            if others.sum() > 4 * k:
+                first = np.argpartition(np.where(others, -estimate, np.inf), 4 * k)[: 4 * k]
+                least = np.partition(vectors[first] @ batch[i], -k)[-k]
+            near[i] = others & (estimate + error * np.float32(CONFIDENCE * length[start + i]) >= least)
+        needed = np.flatnonzero(near.any(axis=0))
+        products = batch @ vectors[needed].T
+        for i, product in enumerate(products):
+            product[~near[i, needed]] = -np.inf
+            # Equal vectors must have equal scores, which a matrix product doesn't promise to the last digit.
+            least = np.partition(product, -k)[-k] - 1e-9 * length[start + i] * longest if len(product) > k else -np.inf
+            at = needed[np.flatnonzero((product >= least) & (product > -np.inf))]
+            score = (vectors[at] * batch[i]).sum(axis=1)
+            best = np.lexsort((ids[at], -score))[:k]
+            yield np.full(len(best), start + i), at[best], score[best]
 
 
 def usable(vector: Column) -> Column:
