@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, prose
+from trialscope.llm import byte_model
 from trialscope.llm.byte_model import END, ORDER, SYMBOLS, scores
 
 
@@ -40,8 +41,10 @@ class Plain:
         return sum(self.log10(run[i - ORDER : i], run[i]) for i in range(ORDER, len(run)))
 
 
-@pytest.mark.parametrize("learning", [0, 6])
-def test_small_corpus(spark, learning):
+@pytest.mark.parametrize("learning, common", [(0, 1000), (6, 1_000_000), (6, 100), (6, 0)])
+def test_small_corpus(spark, monkeypatch, learning, common):
+    monkeypatch.setattr(byte_model, "COMMON", common)
+    monkeypatch.setattr(byte_model, "BLOCK_BYTES", 1000)
     texts = ["abracadabra", "ABRA cadabra\n abra", "banana bandana", prose(1, 60), "", None, "abrakadabra bananas", "žluťoučký kůň", prose(2, 900), "a a a", "abracadabra"]
     docs = frame(spark, texts).withColumn("learns", F.when(F.col("doc_id") < learning, True)).withColumn("block", F.lit("x"))
     plain = Plain(texts[:learning])

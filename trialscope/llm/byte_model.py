@@ -11,13 +11,13 @@ likely.  A text is its bytes, A-Z lower-cased, and an end.
 The trie is never in one place.  Documents are dealt to blocks.  A block sends the
 distinct six-symbol runs it holds, with their counts; the runs are added up over
 the corpus and turned into probabilities by their last context bytes, and each block gets
-back those of its own runs.  Word counts travel the same way.  All texts are
-counted, at any size.
+back those of its own runs.  Word counts travel the same way.  What occurs in the most
+blocks is sent to all tasks as one table of fixed size, so that only rarer runs and
+words travel.  All texts are counted, at any size.
 """
 
 from __future__ import annotations
 
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -33,10 +33,16 @@ END = 256
 SYMBOLS = 257
 BITS = 9
 BLOCK_BYTES = 16 << 20
+#: Text looked at together; each byte takes about 60 bytes of memory meanwhile.
+SLICE_BYTES = 1 << 20
 #: Keys are written in order: their differences take half the room.
 SORTED_NUMBERS = {"parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "false", "compression": "zstd"}
 #: Groups of the trie: each holds whole two-symbol contexts.
 TRIE_GROUPS = 256
+#: Runs and words that every task may hold, at 16 bytes each.
+COMMON = 1_000_000
+#: Set in the keys of words, which are negative by it; runs have 54 bits.
+WORD = np.int64(-(2**63))
 
 
 def _runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,8 +61,9 @@ def _runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's 63-bit hash as a negative number, and each text's first."""
     found = ta.words(column, ta.SOLID)
-    return found.hashed().view(np.int64), found.first
+    return found.hashed().view(np.int64) | WORD, found.first
 
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -66,20 +73,16 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 
 def _counted(table: pa.Table) -> pa.Table:
     """Distinct runs and words of a block, with how often they occur in learning texts."""
-    held: dict[bool, tuple[list, list]] = {True: ([], []), False: ([], [])}
+    held: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in table.combine_chunks().to_batches():
-        for part in ta.slices(batch, "text"):
+        for part in ta.slices(batch, "text", SLICE_BYTES):
             learns = part["learns"].to_numpy(zero_copy_only=False).astype(np.int64)
-            for is_word, (keys, first) in ((False, _runs(part["text"])), (True, _words(part["text"]))):
+            for found in (_runs, _words):
+                keys, first = found(part["text"])
                 codes, distinct = pd.factorize(keys)
-                held[is_word][0].append(distinct)
-                held[is_word][1].append(np.bincount(codes, np.repeat(learns, np.diff(first)), len(distinct)))
-    block = table["block"][0].as_py()
-    out = []
-    for is_word, (keys, counts) in held.items():
-        key, n = _summed(keys, counts)
-        out.append(pa.table({"block": np.full(len(key), block), "is_word": np.full(len(key), is_word), "key": key, "n": n}))
-    return pa.concat_tables(out)
+                held.append((distinct, np.bincount(codes, np.repeat(learns, np.diff(first)), len(distinct))))
+    key, n = _summed([k for k, _ in held], [c for _, c in held])
+    return pa.table({"block": np.full(len(key), table["block"][0].as_py()), "key": key, "n": n})
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,38 +170,52 @@ def scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lear
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.coalesce(learns_col, F.lit(False)).alias("learns"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     source = source.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(size // BLOCK_BYTES + 1)))
-    held = written(source.groupBy("block").applyInArrow(_counted, "block long, is_word boolean, key long, n long"), "runs", **SORTED_NUMBERS)
-    totals = written(held.groupBy("is_word", "key").agg(F.sum("n").alias("n")).sortWithinPartitions("is_word", "key"), "totals", **SORTED_NUMBERS)
+    held = written(source.groupBy("block").applyInArrow(_counted, "block long, key long, n long"), "runs", **SORTED_NUMBERS)
+    totals = held.groupBy("key").agg(F.sum("n").alias("n"), F.floor(4 * F.log2(F.count("*"))).cast("int").alias("spread"))
+    totals = written(totals.sortWithinPartitions("key"), "totals", **SORTED_NUMBERS)
+    is_word = F.col("key") < 0
 
     texts = source.where("learns").count()
-    words = totals.where("is_word and n > 0").agg(F.sum("n"), F.count("*")).first()
+    words = totals.where(is_word & (F.col("n") > 0)).agg(F.sum("n"), F.count("*")).first()
     n, distinct = (words[0] or 0) + texts, words[1] + (texts > 0)
     # At most 257 x 257 rows, whatever the corpus.
     pairs = np.zeros((SYMBOLS, SYMBOLS))
     low = F.col("key").bitwiseAND((1 << 2 * BITS) - 1)
-    for row in totals.where("not is_word and n > 0").groupBy(low.alias("pair")).agg(F.sum("n").alias("n")).collect():
+    for row in totals.where(~is_word & (F.col("n") > 0)).groupBy(low.alias("pair")).agg(F.sum("n").alias("n")).collect():
         pairs[row.pair >> BITS, row.pair & 511] = row.n
 
     def predicted(group: pd.DataFrame) -> pd.DataFrame:
         value = log_probabilities(group["key"].to_numpy(), group["n"].to_numpy(), pairs)
-        return pd.DataFrame({"is_word": False, "key": group["key"], "value": value})
+        return pd.DataFrame({"key": group["key"], "value": value, "spread": group["spread"]})
 
     context = F.shiftright("key", BITS).bitwiseAND((1 << 2 * BITS) - 1)
-    runs = totals.where("not is_word").groupBy(F.pmod(F.xxhash64(context), F.lit(TRIE_GROUPS)).alias("trie"))
-    model = runs.applyInPandas(predicted, "is_word boolean, key long, value double")
-    model = model.union(totals.where("is_word").select("is_word", "key", F.col("n").cast("double")))
-    answers = held.select("block", "is_word", "key").join(model, ["is_word", "key"])
+    runs = totals.where(~is_word).groupBy(F.pmod(F.xxhash64(context), F.lit(TRIE_GROUPS)).alias("trie"))
+    model = runs.applyInPandas(predicted, "key long, value double, spread int")
+    model = written(model.union(totals.where(is_word).select("key", F.col("n").cast("double"), "spread")), "model", compression="zstd")
+
+    # A row for each quarter of a doubling of the number of blocks.
+    least, room = None, COMMON
+    for row in model.groupBy("spread").count().orderBy(F.desc("spread")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row.spread
+    is_common = F.col("spread") >= F.lit(least)
+    common = model.where(is_common).select("key", "value")
+    table = common.toArrow()
+    sent = docs.sparkSession.sparkContext.broadcast((table["key"].to_numpy(), table["value"].to_numpy()))
+    rare = model.where(~F.coalesce(is_common, F.lit(False))).select("key", "value")
+    answers = held.select("block", "key").join(F.broadcast(common.select("key")), "key", "left_anti").join(rare, "key")
 
     def scored(texts_of: pa.Table, answer: pa.Table) -> pa.Table:
-        is_word = answer["is_word"].to_numpy()
-        keys, values = answer["key"].to_numpy(), answer["value"].to_numpy()
-        tables = {w: (pd.Index(keys[is_word == w]), values[is_word == w]) for w in (False, True)}
+        keys = pd.Index(np.concatenate([sent.value[0], answer["key"].to_numpy()]))
+        values = np.concatenate([sent.value[1], answer["value"].to_numpy()])
         out = []
         for batch in texts_of.combine_chunks().to_batches():
-            for part in ta.slices(batch, "text"):
+            for part in ta.slices(batch, "text", SLICE_BYTES):
                 (run, first), (word, first_word) = _runs(part["text"]), _words(part["text"])
-                value = tables[False][1][tables[False][0].get_indexer(run)]
-                count = tables[True][1][tables[True][0].get_indexer(word)]
+                value = values[keys.get_indexer(run)]
+                count = values[keys.get_indexer(word)]
                 base = _sums(np.log10((count + 1) / (n + distinct + 1)), first_word) + np.log10((texts + 1) / (n + distinct + 1))
                 out.append(
                     pa.table(
