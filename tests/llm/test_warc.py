@@ -52,6 +52,25 @@ def test_salvage():
         assert sum(f["size"] for f in found) == len(data)
 
 
+def test_salvage_inside_gzip_members():
+    """Members damaged on purpose keep their whole records."""
+    a, b, c, d = (record(n, hashlib.sha512(n.encode()).hexdigest().encode() * 40) for n in "abcd")
+    flipped = bytearray(b)
+    flipped[-20] ^= 1
+    stored = bytearray(gzip.compress(a + b + c, 0))
+    stored[stored.index(b"<c>") - 200] ^= 1
+    noise = record("n", bytes(range(256)) * 1000)
+    cases = [
+        (gzip.compress(a + bytes(flipped) + c) + d, ["a", "c", "d"], ["wrong block digest"]),
+        (gzip.compress(a + noise + b)[:-200], ["a", "n"], ["truncated gzip member"]),
+        (bytes(stored) + gzip.compress(d), ["a", "c", "d"], ["damaged gzip member"]),
+    ]
+    for data, names, problems in cases:
+        found = list(warc.salvage(data))
+        assert [f["record_id"].strip("<>") for f in found if not f["problem"]] == names
+        assert [f["problem"] for f in found if f["problem"]] == problems
+
+
 def test_given_pages(spark, any_dir):
     pages = read_table(spark, any_dir, "pages").select("page_id", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("d"))
     got = jobs.archived_pages(spark, any_dir)

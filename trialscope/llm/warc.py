@@ -21,6 +21,8 @@ from trialscope.llm.storage import small, written
 FILE_BYTES = 16 << 20
 #: Shorter payloads are always stored.
 LEAST_SHARED = 1000
+#: Bytes of a gzip member unpacked at a time.
+UNPACKED_BYTES = 1 << 16
 
 RECORD = "path string, at long, size long, problem string, record_id string, record_type string, target_uri string, refers_to string, payload_bytes long, payload_digest string, payload binary"
 
@@ -95,16 +97,27 @@ def _record(data: bytes, at: int) -> tuple[int, dict[str, str], bytes]:
     return end + 4, headers, block
 
 
-def _member(data: bytes, at: int) -> tuple[int, bytes]:
-    """Content of the gzip member at ``at``, with the member's end."""
-    unpack = zlib.decompressobj(31)
-    try:
-        held = unpack.decompress(memoryview(data)[at:])
-    except zlib.error as error:
-        raise ValueError("damaged gzip member") from error
-    if not unpack.eof:
-        raise ValueError("truncated gzip member")
-    return len(data) - len(unpack.unused_data), held
+def _member(data: bytes, at: int) -> tuple[int | None, bytes, str | None]:
+    """(end, content, problem) of the gzip member at ``at``.
+
+    A damaged or truncated member has no known end, and its content is what could be unpacked.
+    """
+    unpack, held, start = zlib.decompressobj(31), [], at
+    step = UNPACKED_BYTES
+    while start < len(data):
+        before = unpack.copy()
+        try:
+            held.append(unpack.decompress(data[start : start + step]))
+        except zlib.error:
+            if step == 1:
+                return None, b"".join(held), "damaged gzip member"
+            # The same bytes once more, one by one, up to the damage.
+            unpack, step = before, 1
+            continue
+        start += step
+        if unpack.eof:
+            return min(start, len(data)) - len(unpack.unused_data), b"".join(held), None
+    return None, b"".join(held), "truncated gzip member"
 
 
 def _fields(headers: dict[str, str], block: bytes) -> dict:
@@ -122,36 +135,44 @@ def _fields(headers: dict[str, str], block: bytes) -> dict:
     }
 
 
-def salvage(data: bytes) -> Iterator[dict]:
+def salvage(data: bytes, packed: bool = True) -> Iterator[dict]:
     """Records and gaps of an archive, in order.
 
     Where a record or gzip member fails its checks, reading goes on at the next
     version line or member that passes; the bytes between are a gap, with the first
-    check that failed as its problem.
+    check that failed as its problem.  The same holds inside a gzip member, whose
+    records and gaps all have the member's place and size.  Whole records of a damaged
+    member are kept; their size is null, as their bytes are part of a gap.  Without
+    ``packed`` gzip members are not looked for.
     """
-    at, gap, problem = 0, None, None
+    at, gap, problem, saved = 0, None, None, []
     while at < len(data):
-        try:
-            if data.startswith(b"\x1f\x8b", at):
-                end, held = _member(data, at)
-                found, inner = [], 0
-                while inner < len(held):
-                    inner, headers, block = _record(held, inner)
-                    found.append(_fields(headers, block))
-            else:
+        if packed and data.startswith(b"\x1f\x8b", at):
+            end, held, failed = _member(data, at)
+            found = [{k: v for k, v in f.items() if k not in ("at", "size")} for f in salvage(held, packed=False)]
+        else:
+            try:
                 end, headers, block = _record(data, at)
-                found = [_fields(headers, block)]
-        except ValueError as error:
+                found, failed = [{"problem": None} | _fields(headers, block)], None
+            except ValueError as error:
+                end, found, failed = None, [], str(error)
+            if found and found[0] in saved:
+                # A member may hold text as it is: this record has been unpacked already.
+                at = end
+                continue
+        if failed:
+            whole = [fields for fields in found if not fields["problem"]]
+            yield from ({"at": at, "size": None} | fields for fields in whole)
+            saved += whole
             if gap is None:
-                gap, problem = at, str(error)
-            later = _NEXT.search(data, at + 1)
+                gap, problem = at, failed
+            later = (_NEXT if packed else _VERSION).search(data, at + 1)
             at = later.start() if later else len(data)
             continue
         if gap is not None:
             yield {"at": gap, "size": at - gap, "problem": problem}
-            gap = None
-        for fields in found:
-            yield {"at": at, "size": end - at, "problem": None} | fields
+            gap, saved = None, []
+        yield from ({"at": at, "size": end - at} | fields for fields in found)
         at = end
     if gap is not None:
         yield {"at": gap, "size": len(data) - gap, "problem": problem}
@@ -161,7 +182,7 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
     """Records and damaged gaps of all archives under ``path``, plain or gzipped by record.
 
     A row with a ``problem`` is a gap of ``size`` bytes at ``at``; the others are
-    records.  ``payload_bytes`` and ``payload_digest`` (SHA-1, hexadecimal) are taken
+    records (see ``salvage``).  ``payload_bytes`` and ``payload_digest`` (SHA-1, hexadecimal) are taken
     from the payload read, and for revisits from their headers.  Without ``payloads``
     that column stays null.
     """
