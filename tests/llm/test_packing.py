@@ -9,13 +9,12 @@ from trialscope.llm.packing import pack
 from trialscope.llm.tokens import Encoder, default_tokenizer
 
 #: Odd white space, contractions and a special token's name, made up for the test.
-ODD = ["", "  a  b ", "x\n\ny", "don't stop.  Now\t!\n", "<|endoftext|> hi", "日本語 テスト。 ok", "a b  c", "\n", " ", "é. à, ñ!'s 's", "a\n b \nc\r\nd", "😀 😀\n😀", "x" * 5000, "a.b..c ... d", "1.5 2,5;z"]
+ODD = ["", "  a  b ", "x\n\ny", "don't stop.  Now\t!\n", "<|endoftext|> hi", "a <|endoftext|>b.<|endoftext|>\nc  <|endoftext|>  d", "x.<|endoftext|>, y <|endoftext",  "日本語 テスト。 ok", "a b  c", "\n", " ", "é. à, ñ!'s 's", "a\n b \nc\r\nd", "😀 😀\n😀", "x" * 5000, "a.b..c ... d", "1.5 2,5;z"]
 
 
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 

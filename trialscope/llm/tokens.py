@@ -49,14 +49,13 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes Arrow text columns; special tokens' strings in a text are ordinary text."""
+    """Encodes Arrow text columns as the library does: a special token's string in a text gives that token's id."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._feed = self._tokenizer.encode("\n", add_special_tokens=False).ids
         self._known: dict[bytes, bytes] = {}
 
