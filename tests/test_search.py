@@ -101,3 +101,30 @@ def test_alerts_are_the_difference_of_two_full_searches(spark, any_dir):
     want = {(*pair, "new") for pair in after - before} | {(*pair, "gone") for pair in before - after}
     got = [tuple(r) for r in S.search_alerts(spark, any_dir).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+@pytest.fixture
+def wide_results(spark, monkeypatch):
+    """(requests, trials, stored): 30 searches that each find all of 200 trials, and the row counts of the tables written meanwhile."""
+    columns = {"nct_id": F.format_string("NCT%08d", "id"), "overall_status": F.lit("RECRUITING"), "enrollment_count": F.lit(50).cast("bigint")}
+    empty = {f.name: F.array() if f.dataType.typeName() == "array" else F.lit(None) for f in TRIALS_SCHEMA}
+    trials = staged(spark.range(200).select(*[{**empty, **columns}[f.name].cast(f.dataType).alias(f.name) for f in TRIALS_SCHEMA]), "wide-trials")
+    one = filterset.as_request(spark, SearchFilters(statuses=("RECRUITING",))).drop("request_id", "enrollment_min")
+    requests = spark.range(30).select(F.col("id").alias("request_id"), F.col("id").cast("string").alias("enrollment_min")).crossJoin(one)
+    stored = []
+
+    def counted(df, label):
+        out = staged(df, label)
+        stored.append(out.count())
+        return out
+
+    monkeypatch.setattr(search, "staged", counted)
+    return requests, trials, stored
+
+
+def test_matches_are_not_stored_on_the_way(spark, wide_results):
+    requests, trials, stored = wide_results
+    spec = search.request_specs(requests, spark.createDataFrame([], "request_id long, term string"))
+    assert {tuple(r) for r in search.totals(spec, trials).collect()} == {(i, 200) for i in range(30)}
+    assert search.matched_rows(spec, trials).count() == 30 * 200
+    assert max(stored) <= 200
