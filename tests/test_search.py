@@ -128,3 +128,13 @@ def test_matches_are_not_stored_on_the_way(spark, wide_results):
     assert {tuple(r) for r in search.totals(spec, trials).collect()} == {(i, 200) for i in range(30)}
     assert search.matched_rows(spec, trials).count() == 30 * 200
     assert max(stored) <= 200
+
+
+def test_matches_are_compared_by_study_where_they_arise(spark, wide_results, capsys):
+    requests, trials, _ = wide_results
+    spec = search.request_specs(requests, spark.createDataFrame([], "request_id long, term string"))
+    pairs = search.matched_rows(spec, trials).groupBy("request_id", "nct_id").count()
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(nct_id" in plan and "hashpartitioning(request_id" not in plan
+    assert pairs.count() == 30 * 200
