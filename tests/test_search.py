@@ -138,3 +138,17 @@ def test_matches_are_compared_by_study_where_they_arise(spark, wide_results, cap
     plan = capsys.readouterr().out
     assert "hashpartitioning(nct_id" in plan and "hashpartitioning(request_id" not in plan
     assert pairs.count() == 30 * 200
+
+
+def test_unchanged_matches_of_two_versions_are_not_grouped(spark, wide_results, capsys):
+    requests, trials, _ = wide_results
+    spec = search.request_specs(requests, spark.createDataFrame([], "request_id long, term string"))
+    number = F.substring("nct_id", 4, 8).cast("int")
+    # The old version lacks study 0, study 1 no longer recruits, and study 2 does so only now.
+    old = trials.where(number > 0).withColumn("overall_status", F.when(number == 2, "COMPLETED").otherwise("RECRUITING")).withColumn("merged", F.lit(False))
+    new = trials.withColumn("overall_status", F.when(number == 1, "COMPLETED").otherwise("RECRUITING")).withColumn("merged", F.lit(True))
+    changes = search.changed_matches(spec, staged(new.unionByName(old), "two-versions"))
+    want = {(i, f"NCT{n:08d}", change) for i in range(30) for n, change in enumerate(("new", "gone", "new"))}
+    assert sorted(tuple(r) for r in changes.collect()) == sorted(want)
+    changes.explain()
+    assert "Aggregate" not in capsys.readouterr().out
