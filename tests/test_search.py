@@ -130,6 +130,54 @@ def test_matches_are_not_stored_on_the_way(spark, wide_results):
     assert max(stored) <= 200
 
 
+def test_pages_are_stored_without_the_other_matches(spark, wide_results):
+    requests, trials, stored = wide_results
+    spec = search.request_specs(requests, spark.createDataFrame([], "request_id long, term string"))
+    pages = search.page_rows(spec, search.page_matches(spec, trials)).select("request_id", "rank", "nct_id").collect()
+    assert sorted(tuple(r) for r in pages) == [(i, n + 1, f"NCT{n:08d}") for i in range(30) for n in range(25)]
+    assert max(stored) <= 30 * 25
+
+
+@pytest.mark.parametrize("margin", [4, 0], ids=["likely-edges", "edges-that-cut-pages"])
+def test_pages_lie_where_the_whole_order_puts_them(spark, monkeypatch, margin):
+    """Near, deep and empty pages of several orders, looked for on parts of the rows, against the ranks of all matches."""
+    monkeypatch.setattr(search, "FIRST_PART_ROWS", 20)
+    monkeypatch.setattr(search, "EDGE_MARGIN", margin)
+    kept = []
+    ranked_places = search.ranked_places
+
+    def counted(pages, rows):
+        out = staged(ranked_places(pages, rows), "ranked")
+        kept.append(out.count())
+        return out
+
+    monkeypatch.setattr(search, "ranked_places", counted)
+    mixed = F.pmod(F.xxhash64("id"), F.lit(7))
+    columns = {
+        "nct_id": F.format_string("NCT%08d", F.col("id") - F.col("id") % 2),
+        "overall_status": F.when(mixed < 3, "RECRUITING").when(mixed < 5, "COMPLETED"),
+        "brief_title": F.when(mixed > 0, F.md5(F.col("id").cast("string"))),
+        "enrollment_count": mixed * 10,
+        "has_results": mixed == 1,
+        "sex": F.lit("ALL"),
+    }
+    empty = {f.name: F.array() if f.dataType.typeName() == "array" else F.lit(None) for f in TRIALS_SCHEMA}
+    trials = staged(spark.range(4000).select(*[{**empty, **columns}[f.name].cast(f.dataType).alias(f.name) for f in TRIALS_SCHEMA]), "mixed-trials")
+    one = filterset.as_request(spark, SearchFilters()).drop("request_id", "sort", "sort_dir", "page", "page_size", "enrollment_min")
+    sorts = [("availability", ""), ("brief_title", "desc"), ("enrollment_count", "asc"), ("has_results", "desc")]
+    asked = [(*sort, page, size, least) for sort in sorts for page, size in (("1", "5"), ("12", "200"), ("900000", "25")) for least in (None, "20")]
+    names = "request_id long, sort string, sort_dir string, page string, page_size string, enrollment_min string"
+    requests = spark.createDataFrame([(i, *a) for i, a in enumerate(asked)], names).crossJoin(one)
+    spec = staged(search.request_specs(requests, spark.createDataFrame([], "request_id long, term string")), "spec")
+    got = search.page_rows(spec, search.page_matches(spec, trials)).select("request_id", "rank", "nct_id", "row").collect()
+    matches = staged(search.matched_rows(spec, trials, keep=[*search.ORDER_COLUMNS, "row"]), "all-matches")
+    want = search.page_rows(spec, matches).select("request_id", "rank", "nct_id", "row").collect()
+    assert sorted(got) == sorted(want) and len({r.request_id for r in want}) == 16
+    # The parts of the rows, all rows, and once more for pages that reach beyond their edges.
+    assert len(kept) == (3 if margin else 4)
+    assert not margin or max(kept) < matches.count() / 2
+
+
 def test_matches_are_compared_by_study_where_they_arise(spark, wide_results, capsys):
     requests, trials, _ = wide_results
     spec = search.request_specs(requests, spark.createDataFrame([], "request_id long, term string"))
